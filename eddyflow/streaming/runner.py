@@ -61,3 +61,28 @@ def drain(stream: DataFrame, **kwargs) -> StreamingQuery:
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
     return query
+
+
+def run_to_folder(stream: DataFrame, work: str, output_mode: str = "append") -> str:
+    """Drain a stream into ``<work>/out`` and return the folder to read.
+
+    * append -- Spark's Parquet file sink: exactly-once, readers see only
+      committed files.
+    * complete -- each trigger's full result table goes to its own batch
+      folder; the newest folder is the result.
+    * update -- each trigger's changed rows go to their own batch folder;
+      fold them with ``sinks.latest_per_key``.
+    """
+    from eddyflow.streaming import sinks
+
+    out = f"{work}/out"
+    if output_mode == "append":
+        drain(stream, checkpoint=f"{work}/checkpoint", fmt="parquet", path=out)
+    else:
+        drain(
+            stream,
+            checkpoint=f"{work}/checkpoint",
+            output_mode=output_mode,
+            foreach_batch=sinks.batch_folder_writer(out),
+        )
+    return out
