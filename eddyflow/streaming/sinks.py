@@ -119,8 +119,8 @@ def jdbc_batch_writer(
             spark.read.format("jdbc")
             .options(**props)
             .option("url", url)
-            .option("query", f"SELECT COUNT(*) AS n FROM {table} WHERE batch_id = {int(batch_id)}")
-            .option("sessionInitStatement", f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+            .option("query", f"SELECT COUNT(*) AS n FROM {table} WHERE \"batch_id\" = {int(batch_id)}")
+            .option("sessionInitStatement", f"DELETE FROM {table} WHERE \"batch_id\" = {int(batch_id)}")
             .load()
             .collect()
         )
