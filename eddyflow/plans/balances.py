@@ -50,32 +50,31 @@ SHADOW_STATUS = "SHADOW"
 # Decoding
 # --------------------------------------------------------------------------
 
-def payload_struct(value: Column) -> tuple[Column, Column]:
-    """Parse a UTF-8 JSON payload; return ``(struct, is_object)``.
+def payload_struct(value: Column) -> Column:
+    """Parse a UTF-8 JSON payload into the payload struct.
 
     A value that is not a JSON object (plain text, a cut-off object, an
-    array) gives ``is_object`` false.
+    array) yields a null struct or one whose corrupt-record field is set.
     """
-    d = F.from_json(value.cast("string"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = d.isNotNull() & d[_CORRUPT].isNull()
-    return d, ok
+    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
 
 
 def decode_balance_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed balance events, one row per message; batch or streaming.
 
-    ``keep`` names extra input columns to carry through.
+    The payload is parsed once into a struct column; the next projection
+    reads its fields (Catalyst keeps the two projections apart rather than
+    repeating the parse).  ``keep`` names extra input columns to carry.
     """
-    d, ok = payload_struct(F.col("msg_value"))
+    carried = [*keep, "msg_partition", "msg_offset", "msg_time"]
+    parsed = raw.select(*carried, payload_struct(F.col("msg_value")).alias("_p"))
+    ok = F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull()
 
     def member(name: str) -> Column:
-        return F.when(ok, d[name])
+        return F.when(ok, F.col(f"_p.{name}"))
 
-    return raw.select(
-        *keep,
-        "msg_partition",
-        "msg_offset",
-        "msg_time",
+    return parsed.select(
+        *carried,
         member("ACNT_ID_NUM").alias("acnt_id_num"),
         P.plain_decimal(member("BALANCE")).alias("balance"),
         member("BALANCE_STATUS").alias("balance_status"),

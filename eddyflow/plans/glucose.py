@@ -25,8 +25,9 @@ READING_COLUMNS = ["event_time", "blood_glucose", "device_id", "arrived_at"]
 
 def parse_glucose_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Typed readings: split on every comma, no quoting; bad fields become null."""
-    parts = F.split(F.col(value_col), ",", -1)
-    return lines.select(
+    split = lines.select(F.split(F.col(value_col), ",", -1).alias("_parts"), "arrived_at")
+    parts = F.col("_parts")
+    return split.select(
         P.spaced_utc_datetime(F.get(parts, 0)).alias("event_time"),
         P.signed_integer(F.get(parts, 1)).alias("blood_glucose"),
         F.get(parts, 2).alias("device_id"),

@@ -49,16 +49,20 @@ def decode_ratings(envelope: DataFrame) -> DataFrame:
     The score must be a JSON number (a quoted score is null) and is rounded
     to a 32-bit float.
     """
-    text = envelope["value"].cast("string")
-    d = F.from_json(text, TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = d.isNotNull() & d[_CORRUPT].isNull()
-    s = F.from_json(text, SCORE_SCHEMA)
-    return envelope.select(
+    text = F.col("value").cast("string")
+    parsed = envelope.select(
         "sequence_number",
         "enqueued_time",
-        F.when(ok, d["name"]).alias("name"),
-        F.when(ok, d["rating"]).alias("rating"),
-        F.when(ok, s["score"]).alias("score"),
+        F.from_json(text, TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
+        F.from_json(text, SCORE_SCHEMA).alias("_s"),
+    )
+    ok = F.col("_t").isNotNull() & F.col(f"_t.{_CORRUPT}").isNull()
+    return parsed.select(
+        "sequence_number",
+        "enqueued_time",
+        F.when(ok, F.col("_t.name")).alias("name"),
+        F.when(ok, F.col("_t.rating")).alias("rating"),
+        F.when(ok, F.col("_s.score")).alias("score"),
     )
 
 
