@@ -9,6 +9,8 @@ source reads only the columns each job needs.
 
 from __future__ import annotations
 
+import sys
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +136,7 @@ def _render(row) -> dict:
 def supercomputer_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row report written by a writer opened per partition and epoch."""
     work = session.work_dir(spark, "supercomputer_row_report")
+    sinks.ship_by_value(sinks, sys.modules[__name__])
     writer = sinks.RowFileWriter(f"{work}/report", _render)
     stream = report_rows(_stream(spark, data_dir))
     query = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreach(writer).trigger(availableNow=True).start()

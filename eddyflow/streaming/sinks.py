@@ -129,6 +129,19 @@ def jdbc_batch_writer(
     return write
 
 
+def ship_by_value(*modules) -> None:
+    """Pickle code from ``modules`` by value when it is sent to executors.
+
+    Python objects handed to ``foreach`` run in executor Python workers;
+    shipping their code by value means the workers need not have this
+    package installed.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
+
+
 class RowFileWriter:
     """``writeStream.foreach`` writer: one JSON-lines file per partition and epoch.
 
