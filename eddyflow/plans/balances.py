@@ -29,7 +29,7 @@ from eddyflow import session
 from eddyflow.functions import parsing as P
 from eddyflow.functions.aggregates import exact_mean
 from eddyflow.operators import joins, ranking, windows
-from eddyflow.sources.tables import read_table, stream_table, table_path
+from eddyflow.sources.tables import read_table, spread, stream_table, table_path
 from eddyflow.streaming import runner, sinks
 
 # Members of the balance payload, all read as text; other members are ignored.
@@ -281,7 +281,7 @@ def refreshing_lookup_stream(
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return decode_balance_events(read_table(spark, data_dir, "balance_events"))
+    return decode_balance_events(spread(read_table(spark, data_dir, "balance_events")))
 
 
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:

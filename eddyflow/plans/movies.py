@@ -20,7 +20,7 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from eddyflow import session
 from eddyflow.operators import joins
-from eddyflow.sources.tables import read_table, stream_table
+from eddyflow.sources.tables import read_table, spread, stream_table
 from eddyflow.streaming import runner, sinks
 
 _CORRUPT = "_corrupt_record"
@@ -68,7 +68,7 @@ def decode_ratings(envelope: DataFrame) -> DataFrame:
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return decode_ratings(as_envelope(read_table(spark, data_dir, "movie_ratings")))
+    return decode_ratings(as_envelope(spread(read_table(spark, data_dir, "movie_ratings"))))
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:

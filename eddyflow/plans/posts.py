@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eddyflow import session
 from eddyflow.functions import text as T
 from eddyflow.operators import ranking, windows
-from eddyflow.sources.tables import read_table, stream_table
+from eddyflow.sources.tables import read_table, spread, stream_table
 from eddyflow.streaming import runner, sinks
 
 # Word valences for sentiment scoring (a caller's parameter; this is the default).
@@ -36,7 +36,7 @@ TRACKED_KEYWORDS = ("rain", "coffee")
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, data_dir, "posts")
+    return spread(read_table(spark, data_dir, "posts"))
 
 
 def word_counts(posts: DataFrame) -> DataFrame:
