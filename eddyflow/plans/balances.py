@@ -193,14 +193,14 @@ def write_back_balances(state: DataFrame, events: DataFrame) -> DataFrame:
     def rank() -> Column:
         return F.struct("seq_num", "event_time", "msg_partition", "msg_offset", "balance")
 
+    # The conditions sit inside the aggregates rather than in a filter: a
+    # filter over decoded columns would be pushed below the decoding
+    # projection and parse every payload a second time.
     status = F.col("balance_status")
-    winners = (
-        events.where(F.col("seq_num").isNotNull() & status.isin(LEDGER_STATUS, SHADOW_STATUS))
-        .groupBy("acnt_id_num")
-        .agg(
-            F.max(F.when(status == LEDGER_STATUS, rank())).alias("_ldgr"),
-            F.max(F.when(status == SHADOW_STATUS, rank())).alias("_shdw"),
-        )
+    has_seq = F.col("seq_num").isNotNull()
+    winners = events.groupBy("acnt_id_num").agg(
+        F.max(F.when(has_seq & (status == LEDGER_STATUS), rank())).alias("_ldgr"),
+        F.max(F.when(has_seq & (status == SHADOW_STATUS), rank())).alias("_shdw"),
     )
     joined = state.join(winners, "acnt_id_num", "left")
 
@@ -362,24 +362,34 @@ def dead_letter_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ranked by message count, most first, ties by id."""
+    # The null id is dropped after grouping, by a count of non-null ids, so
+    # no filter is pushed below the decoding projection.
     counts = (
         _events(spark, data_dir)
-        .where(F.col("acnt_id_num").isNotNull())
         .groupBy("acnt_id_num")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(F.count(F.lit(1)).alias("events"), F.count("acnt_id_num").alias("_ids"))
+        .where(F.col("_ids") > 0)
+        .drop("_ids")
     )
     ranked = ranking.with_global_position(counts, [F.col("events").desc(), F.col("acnt_id_num").asc()])
     return ranked.select("position", "acnt_id_num", "events")
 
 
-def _hourly(events: DataFrame) -> DataFrame:
-    return windows.tumbling_window(
-        events.where(F.col("event_time").isNotNull()),
-        "event_time",
-        "1 hour",
-        ["balance_status"],
-        [F.count(F.lit(1)).alias("events"), F.sum("balance").alias("amount_total")],
+def _timed_windows(events: DataFrame, size: str, measures, slide: str | None = None) -> DataFrame:
+    """Windows over events with an event time.
+
+    Rows without one fall into a null window, dropped after aggregation by a
+    count of their (null) times; a filter before the window would be pushed
+    below the decoding projection and parse every payload again.
+    """
+    out = windows.windowed_aggregate(
+        events, "event_time", size, ["balance_status"], [*measures, F.count("event_time").alias("_timed")], slide=slide
     )
+    return out.where(F.col("_timed") > 0).drop("_timed")
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    return _timed_windows(events, "1 hour", [F.count(F.lit(1)).alias("events"), F.sum("balance").alias("amount_total")])
 
 
 def balance_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,13 +408,11 @@ def balance_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean balance per status over 5-day windows sliding by 2 days."""
-    return windows.sliding_window(
-        _events(spark, data_dir).where(F.col("event_time").isNotNull()),
-        "event_time",
+    return _timed_windows(
+        _events(spark, data_dir),
         "5 days",
-        "2 days",
-        ["balance_status"],
         [F.count(F.lit(1)).alias("events"), exact_mean("balance").alias("mean_balance")],
+        slide="2 days",
     )
 
 
