@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ SPACES = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
 
 
+def send_code(module: str) -> None:
+    """Send a module's functions to executors with each job, so that they need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def words(text: Column) -> Column:
     """The runs of non-space characters of a text; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
