@@ -42,6 +42,11 @@ def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_ids(docs: DataFrame, tokenizer_json: str, row) -> "callable":
     """A function for ``mapInArrow``: tokenizes ``text`` and hands (doc_id, ids) to ``row``.
 
@@ -173,5 +178,4 @@ def sequences(docs: DataFrame, packed: DataFrame, tokenizer_json: str) -> DataFr
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_json: str | None = None) -> DataFrame:
     """Pack all documents; the tokenizer file defaults to one in the folder TOKENIZER_DIR."""
-    path = tokenizer_json or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_table(spark, data_dir, "documents"), path)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_json or default_tokenizer())

@@ -163,6 +163,22 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = 3, block_rows: int
     )
 
 
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """Return the mix itself: each document as often as :func:`mix` takes it.
+
+    All columns stay.  Of rows that are equal in ``doc_id`` and ``text``, each is
+    taken as often as they are on average, rounded.
+    """
+    taken = mix(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("row_tag").alias("_tag")).agg(
+        F.round(F.avg("copies")).cast("int").alias("_copies")
+    ).where("_copies > 0")
+    return (
+        docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]) & (F.xxhash64(docs["text"]) == taken["_tag"]))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*docs.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document goes into the mix of all sources."""
     return mix(read_table(spark, data_dir, "documents"))
