@@ -5,11 +5,11 @@ keeps the smallest hash of its n-grams; two documents agree in one with a chance
 equal to their similarity.  Several such values form a band, and documents that
 agree in a whole band meet.  The number of bands follows from the recall wanted.
 
-Candidates are verified on their full n-gram sets, without trying all pairs of a
-large group.  Documents with equal sets stand behind one of them.  Then each
-document is compared with one hub it met, which ties nearly every group together;
-after that, only documents of different groups that met in a band are compared.
-Within a group, links are counted block by block, and pairs are never written.
+Candidates are verified on their full n-gram sets, without writing pairs.
+Documents with equal sets stand behind one of them.  Those that met, directly or
+through others, form a group, and a group is compared block by block: each block
+returns how many documents each one is linked to, and just enough links to tell
+which belong together.
 """
 
 from __future__ import annotations
@@ -80,16 +80,25 @@ def signatures(docs: DataFrame, ngram: int, bands: int, rows: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose full sets are similar enough."""
-    side = lambda k: sets.select(F.col("row").alias(k), F.col("grams").alias(f"grams_{k}"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - shared
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= similarity * either).select("a", "b")
+def _forest(linked: np.ndarray) -> np.ndarray:
+    """For each node of a graph (a matrix of links), the first node it is connected to."""
+    first = np.arange(len(linked))
+    for start in range(len(linked)):
+        if first[start] < start:
+            continue
+        reached = front = np.arange(len(linked)) == start
+        while front.any():
+            front = linked[front].any(axis=0) & ~reached
+            reached = reached | front
+        first[reached] = start
+    return first
 
 
-def _count_links(members: DataFrame, similarity: float) -> DataFrame:
-    """Count, for each member of a group, the documents that are similar to it.
+def _compare_groups(members: DataFrame, similarity: float) -> DataFrame:
+    """Verify all links within each group.
+
+    Returns, for each document and unit of work, ``row``, ``links`` (similar
+    documents, copies included) and ``tied``, a document it is connected to.
 
     ``members`` has ``component``, ``row``, ``copies``, ``grams``.  A large group is
     dealt into blocks, and each pair of blocks is one unit of work, so that no
@@ -128,15 +137,14 @@ def _count_links(members: DataFrame, similarity: float) -> DataFrame:
             np.fill_diagonal(linked, False)
             if i != j:  # pairs within a block are counted where it meets itself
                 linked &= np.array(blocks)[:, None] != np.array(blocks)
-            yield pa.RecordBatch.from_pydict({
-                "row": pa.array(ids, pa.int64()), "links": pa.array(linked @ np.array(copies, np.int64), pa.int64()),
-            })
+            ids = np.array(ids, np.int64)
+            yield pa.RecordBatch.from_pydict(
+                {"row": ids, "links": linked @ np.array(copies, np.int64), "tied": ids[_forest(linked)]}
+            )
 
     unit = ["component", "i", "j"]
-    return (
-        dealt.repartition(*unit).sortWithinPartitions(*unit)
-        .mapInArrow(compare, "row bigint, links bigint")
-        .groupBy("row").agg(F.sum("links").alias("links"))
+    return dealt.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(
+        compare, "row bigint, links bigint, tied bigint"
     )
 
 
@@ -173,23 +181,13 @@ def similar_documents(
         met.groupBy("band", "hash").agg(F.min(F.col("row").bitwiseXOR(draw)).alias("low"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("band", "hash", F.col("low").bitwiseXOR(draw).alias("hub"))
     )
-    shared = met.join(hubs, ["band", "hash"]).checkpoint()
-    grams = signed.select("row", "grams").join(shared.select("row").distinct(), "row", "left_semi")
-
-    stars = shared.groupBy(F.col("row").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
-    links = _verified(stars, grams, similarity).checkpoint()
-    tied = components(links)
-    label = F.coalesce("component", "row").alias("component")
-    placed = shared.join(tied, shared["row"] == tied["node"], "left").select("band", "hash", "row", label).checkpoint()
-    mixed = placed.groupBy("band", "hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    left = placed.join(mixed.select("band", "hash"), ["band", "hash"])
-    one, two = (left.select("band", "hash", F.col("row").alias(k), F.col("component").alias(f"c_{k}")) for k in "ab")
-    across = one.join(two, ["band", "hash"]).where("c_a < c_b").select("a", "b").distinct()
-    links = links.union(_verified(across, grams, similarity)).checkpoint()
-
-    groups = components(links).checkpoint()
-    members = groups.withColumnRenamed("node", "row").join(firsts.select("row", "copies", "grams"), "row")
-    counted = _count_links(members.select("component", "row", "copies", "grams"), similarity)
+    stars = met.join(hubs, ["band", "hash"]).where("row <> hub").select(F.col("row").alias("a"), F.col("hub").alias("b"))
+    met_groups = components(stars)
+
+    members = met_groups.withColumnRenamed("node", "row").join(firsts.select("row", "copies", "grams"), "row")
+    compared = _compare_groups(members, similarity).where("links > 0").checkpoint()
+    groups = components(compared.where("row <> tied").select(F.col("row").alias("a"), F.col("tied").alias("b")))
+    counted = compared.groupBy("row").agg(F.sum("links").alias("links"))
     first_rows = (
         sets.join(groups, sets["first"] == groups["node"], "left").join(counted, sets["first"] == counted["row"], "left")
         .select(*key, F.coalesce("component", "first").alias("component"),
