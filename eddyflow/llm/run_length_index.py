@@ -46,10 +46,10 @@ def match_lengths(parts: list[bytes]) -> np.ndarray:
     # Rank the suffixes by their first 1, 2, 4, ... symbols until all ranks differ.
     ranks, span = [np.unique(text, return_inverse=True)[1]], 1
     while ranks[-1].max() + 1 < n:
-        key = ranks[-1] * (n + 1)
+        key = ranks[-1].astype(np.int64) * (n + 1)
         key[:-span] += ranks[-1][span:] + 1
         order = np.argsort(key)
-        rank = np.empty(n, np.int64)
+        rank = np.empty(n, np.int32)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) > 0)
         ranks.append(rank)
         span *= 2
@@ -86,11 +86,14 @@ def _index(length: int):
         for table in by_anchor(batches, INDEX_BYTES):
             contents = table["content"].to_pylist()
             wholes = table["whole"].to_pylist()
-            found = match_lengths([c for c, whole in zip(contents, wholes) if not whole]) >= length
+            # The windows of one content differ, so it can only match another one of its anchor.
+            _, group, count = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+            alone = count[group] == 1
+            found = match_lengths([c for c, one in zip(contents, alone) if not one]) >= length
             rows, at = [], 0
-            for content, copies, whole in zip(contents, table["copies"].to_pylist(), wholes):
-                if whole:  # one window, and all of its places counted
-                    rows.append([{"a": 0, "b": length}] if copies > 1 else [])
+            for content, copies, whole, one in zip(contents, table["copies"].to_pylist(), wholes, alone):
+                if one:
+                    rows.append([{"a": 0, "b": length if whole else len(content)}] if copies > 1 else [])
                     continue
                 starts = found[at : at + len(content)].copy()
                 at += len(content) + 1
@@ -106,7 +109,7 @@ def _index(length: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, split: int = 2000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 400, split: int = 20_000) -> DataFrame:
     """Remove every byte that lies in a passage of ``length`` bytes that also starts elsewhere.
 
     Texts are judged as UTF-8, each on its own, so no passage spans two of them;
