@@ -9,25 +9,25 @@ code generation: regular-expression guards plus ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Optional minus, digits, then optionally a point followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Digits only (no sign).
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Optional minus and digits.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # ISO-8601 date-time with 'T', optional fraction, and 'Z' or a numeric offset.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 # 'yyyy-MM-dd HH:mm:ss' with no zone.
-SPACED_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SPACED_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # 'yyyy-MM-dd'.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY = DecimalType(18, 2)
 
@@ -108,3 +108,23 @@ def utc_iso_text(ts: Column | str) -> Column:
     Relies on the session zone being UTC (see ``eddyflow.session.prepare``).
     """
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def with_json_object(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
+    """Keep some columns and add ``_json``: the payload as a JSON object, else null.
+
+    The text is parsed inside brackets, as a list of one, because the parser
+    would ignore what follows a complete value.  The result passes through a
+    generator, which filters are not pushed below, so it is parsed once.
+    """
+    text = F.col(payload).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    listed = df.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(items.alias("_items")))))
+    alone = F.col("_text").rlike(r"^\s*\{") & F.try_variant_get("_items", "$[1]", "variant").isNull()
+    return listed.select(*keep, F.when(alone, F.try_variant_get("_items", "$[0]", "variant")).alias("_json"))
+
+
+def json_text(name: str) -> Column:
+    """A member of ``_json`` as text; null for a number in exponent form."""
+    value = F.try_variant_get("_json", f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get("_json", f"$.{name}", "string"))

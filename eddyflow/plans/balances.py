@@ -23,22 +23,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from eddyflow import session
 from eddyflow.functions import parsing as P
 from eddyflow.functions.aggregates import exact_mean
 from eddyflow.operators import joins, ranking, windows
-from eddyflow.sources.tables import read_table, spread, stream_table, table_path
+from eddyflow.sources.tables import read_table, stream_table, table_path
 from eddyflow.streaming import runner, sinks
 
-# Members of the balance payload, all read as text; other members are ignored.
-PAYLOAD_FIELDS = ["ACNT_ID_NUM", "BALANCE", "BALANCE_STATUS", "SEQ_NUM", "TIMESTAMP"]
-_CORRUPT = "_corrupt_record"
-PAYLOAD_SCHEMA = StructType(
-    [StructField(n, StringType()) for n in PAYLOAD_FIELDS] + [StructField(_CORRUPT, StringType())]
-)
-
 ACCOUNT_FIELDS = ["shdw_bal_amt", "shdw_bal_dttm", "shdw_bal_seq", "ldgr_bal_amt", "ldgr_bal_dttm", "ldgr_bal_seq"]
 ACCOUNT_LAYOUT = ["acnt_id_num"] + ACCOUNT_FIELDS
 
@@ -50,37 +42,24 @@ SHADOW_STATUS = "SHADOW"
 # Decoding
 # --------------------------------------------------------------------------
 
-def payload_struct(value: Column) -> Column:
-    """Parse a UTF-8 JSON payload into the payload struct.
-
-    A value that is not a JSON object (plain text, a cut-off object, an
-    array) yields a null struct or one whose corrupt-record field is set.
-    """
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
 def decode_balance_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed balance events, one row per message; batch or streaming.
 
-    The payload is parsed once into a struct column; the next projection
-    reads its fields (Catalyst keeps the two projections apart rather than
-    repeating the parse).  ``keep`` names extra input columns to carry.
+    A payload must be one JSON object and nothing else.  It is parsed once per
+    row, and bare numbers keep all their digits; one in exponent form is no
+    plain decimal and gives null.  ``keep`` names extra input columns to carry.
     """
     carried = [*keep, "msg_partition", "msg_offset", "msg_time"]
-    parsed = raw.select(*carried, payload_struct(F.col("msg_value")).alias("_p"))
-    ok = F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull()
-
-    def member(name: str) -> Column:
-        return F.when(ok, F.col(f"_p.{name}"))
+    parsed = P.with_json_object(raw, "msg_value", carried)
 
     return parsed.select(
         *carried,
-        member("ACNT_ID_NUM").alias("acnt_id_num"),
-        P.plain_decimal(member("BALANCE")).alias("balance"),
-        member("BALANCE_STATUS").alias("balance_status"),
-        P.digits_number(member("SEQ_NUM")).alias("seq_num"),
-        P.iso_instant(member("TIMESTAMP")).alias("event_time"),
-        ok.alias("is_parsed"),
+        P.json_text("ACNT_ID_NUM").alias("acnt_id_num"),
+        P.plain_decimal(P.json_text("BALANCE")).alias("balance"),
+        P.json_text("BALANCE_STATUS").alias("balance_status"),
+        P.digits_number(P.json_text("SEQ_NUM")).alias("seq_num"),
+        P.iso_instant(P.json_text("TIMESTAMP")).alias("event_time"),
+        F.col("_json").isNotNull().alias("is_parsed"),
     )
 
 
@@ -242,13 +221,11 @@ def write_back_stream(
             return
         s = batch.sparkSession
         base = initial_state
-        try:
+        if sinks.has_batches(s, versions_root):
             versions = sinks.read_batches(s, versions_root)
             prev = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
             if prev is not None:
                 base = versions.where(F.col("batch_id") == F.lit(prev)).drop("batch_id")
-        except Exception:  # no version written yet
-            pass
         new = write_back_balances(base, batch)
         new.write.mode("overwrite").parquet(f"{versions_root}/batch_id={batch_id}")
 
@@ -281,7 +258,7 @@ def refreshing_lookup_stream(
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return decode_balance_events(spread(read_table(spark, data_dir, "balance_events")))
+    return decode_balance_events(read_table(spark, data_dir, "balance_events"))
 
 
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,19 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from eddyflow import session
+from eddyflow.functions import parsing as P
 from eddyflow.operators import joins
-from eddyflow.sources.tables import read_table, spread, stream_table
+from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
 
-_CORRUPT = "_corrupt_record"
 # Text members of the rating body; the score is decoded separately as a JSON number.
-TEXT_SCHEMA = StructType([StructField("name", StringType()), StructField("rating", StringType()),
-                          StructField(_CORRUPT, StringType())])
-SCORE_SCHEMA = StructType([StructField("score", FloatType())])
-
 MOVIE_COLUMNS = ["name", "year", "director", "writer", "star"]
 JOINED_COLUMNS = ["name", "year", "director", "writer", "star", "sequence_number", "rating", "score"]
 PAIR_COLUMNS = ["movie_name", "year", "listed_at", "sequence_number", "score", "enqueued_time"]
@@ -49,26 +44,20 @@ def decode_ratings(envelope: DataFrame) -> DataFrame:
     The score must be a JSON number (a quoted score is null) and is rounded
     to a 32-bit float.
     """
-    text = F.col("value").cast("string")
-    parsed = envelope.select(
-        "sequence_number",
-        "enqueued_time",
-        F.from_json(text, TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"),
-        F.from_json(text, SCORE_SCHEMA).alias("_s"),
-    )
-    ok = F.col("_t").isNotNull() & F.col(f"_t.{_CORRUPT}").isNull()
+    parsed = P.with_json_object(envelope, "value", ["sequence_number", "enqueued_time"])
+    kind = F.schema_of_variant(F.try_variant_get("_json", "$.score", "variant"))
     return parsed.select(
         "sequence_number",
         "enqueued_time",
-        F.when(ok, F.col("_t.name")).alias("name"),
-        F.when(ok, F.col("_t.rating")).alias("rating"),
-        F.when(ok, F.col("_s.score")).alias("score"),
+        F.try_variant_get("_json", "$.name", "string").alias("name"),
+        F.try_variant_get("_json", "$.rating", "string").alias("rating"),
+        F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get("_json", "$.score", "float")).alias("score"),
     )
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return decode_ratings(as_envelope(spread(read_table(spark, data_dir, "movie_ratings"))))
+    return decode_ratings(as_envelope(read_table(spark, data_dir, "movie_ratings")))
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:

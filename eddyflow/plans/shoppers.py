@@ -37,11 +37,11 @@ def join_payments(payments: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def amount(c: str = "transaction_amount") -> Column:
-    return P.plain_decimal(c, 20, 6)
+    return P.plain_decimal(c, 30, 10)
 
 
 def age_band(c: str = "age") -> Column:
-    return band(P.digits_number(c, type_name="int"), AGE_EDGES, AGE_LABELS)
+    return band(P.digits_number(c, type_name="decimal(38,0)"), AGE_EDGES, AGE_LABELS)
 
 
 def exact_mean_amount(amount_col: Column) -> tuple[Column, Column]:
@@ -81,7 +81,7 @@ def mean_payment_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_rating_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per age band (null age is its own band)."""
-    rating = P.digits_number("transaction_rating", type_name="int")
+    rating = P.digits_number("transaction_rating", type_name="decimal(38,0)").cast("double")
     return (
         _pairs(spark, data_dir)
         .groupBy(age_band().alias("age_band"))
@@ -111,7 +111,7 @@ def validate_payment_lines(payments: DataFrame) -> DataFrame:
     """
     cid = F.when(F.trim("customer_id").rlike(P.DIGITS), F.col("customer_id"))
     amt = P.plain_decimal("transaction_amount")
-    rating_num = P.digits_number("transaction_rating", type_name="int")
+    rating_num = P.digits_number("transaction_rating", type_name="decimal(38,0)").cast("double")
     rating = F.when(rating_num.between(1, 5), rating_num)
     reason = (
         F.when(F.col("customer_id") == HEADER_CUSTOMER_ID, F.lit("header"))

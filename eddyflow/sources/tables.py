@@ -41,21 +41,3 @@ def stream_table(
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a batch scan that has fewer partitions than the cluster has cores.
-
-    A small input stored as one Parquet row group is read by a single task;
-    before CPU-heavy per-row work (JSON decoding, tokenising) it pays to
-    spread it round-robin over ``defaultParallelism`` partitions.  A large
-    input already has at least that many splits and is returned unchanged,
-    so no shuffle is added where the scan is already parallel.  Streaming
-    frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

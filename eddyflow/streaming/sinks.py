@@ -32,17 +32,25 @@ def batch_folder_writer(
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     fmt: str = "parquet",
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback: write each non-empty batch to its own folder."""
+    """foreachBatch callback: write each batch to its own folder.
+
+    A batch without rows writes its schema, so that a job without results has
+    an empty table to read.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         out = transform(batch, batch_id) if transform else batch
         out.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
 
     return write
 
 
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """Whether anything was written under ``root``; a failing file system raises."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
 def read_batches(spark: SparkSession, root: str, schema_hint: DataFrame | None = None) -> DataFrame:
     """All batch folders under ``root`` with their ``batch_id`` (bigint)."""
     try:
