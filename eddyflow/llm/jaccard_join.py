@@ -175,11 +175,10 @@ def similar_documents(
     )
     firsts = signed.join(sets.select(F.col("first").alias("row"), "copies"), "row")
     met = firsts.select("row", F.posexplode("bands").alias("band", "hash"))
-    # The hub of a band is drawn by a hash, so that different bands have different hubs.
-    draw = F.xxhash64("band", "hash").bitwiseAND(2**62 - 1)
+    # Everyone who met in a band is tied to the first of them; in a large group that is mostly the same one.
     hubs = (
-        met.groupBy("band", "hash").agg(F.min(F.col("row").bitwiseXOR(draw)).alias("low"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("band", "hash", F.col("low").bitwiseXOR(draw).alias("hub"))
+        met.groupBy("band", "hash").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("band", "hash", "hub")
     )
     stars = met.join(hubs, ["band", "hash"]).where("row <> hub").select(F.col("row").alias("a"), F.col("hub").alias("b"))
     met_groups = components(stars)
