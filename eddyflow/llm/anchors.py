@@ -1,15 +1,18 @@
-"""Find places whose surroundings may occur elsewhere.
+"""Find passages of a fixed length that stand at several places.
 
 To find equal windows of a fixed length, every window names one short run of
 symbols inside it, the one with the lowest hash, as its anchor.  Equal windows
 name equal anchors at the same distance, so windows whose anchor occurs only once
 in the corpus occur only once themselves.  Neighbouring windows mostly share an
-anchor; together they form a segment.  Only segments with a repeated anchor, a
-small part of most corpora, are cut out and compared, each anchor by itself.
+anchor; together they form a segment.
 
-A phrase on a third of all documents would bring too many segments together.
-There the anchor grows to the whole window: each window goes out alone, named by
-a 192-bit digest, and equal ones collapse to a count before they meet.
+Most segments with a repeated anchor are equal as a whole, which a hash of their
+content tells without moving any text.  Only where one anchor has different
+contents is one copy of each cut out and compared with the others.
+
+An anchor may have too many contents to compare in one task, such as a phrase on
+a third of all documents.  There each window of a content goes out alone, named by
+a 192-bit digest, and equal ones are summed up before they meet.
 """
 
 from __future__ import annotations
@@ -19,11 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyflow.llm.common import send_code
 from eddyflow.llm.word_hashes import mix
+from eddyflow.session import work_dir
 
 send_code(__name__)
 
@@ -45,12 +50,14 @@ def segments(symbols: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np
     if len(symbols) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = run_hashes(symbols, run)
-    low, place, span, width = hashes, np.arange(len(hashes)), 1, window - run + 1
-    while span < width:  # of the first lowest in a doubling span
+    # Half a hash above its place, so that the minimum of a doubling span is its first lowest.
+    low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    span, width = 1, window - run + 1
+    while span < width:
         step = min(span, width - span)
-        left = low[:-step] <= low[step:]
-        low, place = np.where(left, low[:-step], low[step:]), np.where(left, place[:-step], place[step:])
+        low = np.minimum(low[:-step], low[step:])
         span += step
+    place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
     return hashes[place[first]], first, np.diff(first, append=len(place))
 
@@ -60,71 +67,106 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("tag"), "text")
 
 
-def repeated_segments(
+def repeated_spans(
     docs: DataFrame, reader: Reader, window: int, run: int, cut: Callable[[str], Callable[[int, int], bytes]],
-    repeated, split: int,
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], split: int, later_only: bool,
 ) -> DataFrame:
-    """Cut out the segments whose anchor is repeated.
-
-    ``docs`` comes from :func:`keyed`.  ``repeated`` is a condition on ``n``, the
-    occurrences of an anchor, and ``low`` and ``high``, the lowest and highest id
-    that has it.  ``cut`` gives a text's content between two symbols.  Anchors with
-    more than ``split`` occurrences are split to single windows.  Returns ``id``,
-    ``tag``, ``start``, ``anchor``, ``whole`` and ``content``, which is the digest of
-    one window where ``whole`` is true.
+    """Find the spans of each text that are covered by windows which stand elsewhere too.
+
+    ``docs`` comes from :func:`keyed`.  ``cut`` gives a text's content between two
+    symbols.  ``compare`` gets the contents of whole anchors, sorted by ``anchor``,
+    with ``hash``, ``copies`` and ``low`` (the smallest id that has the content); it
+    returns ``anchor``, ``hash`` and ``marks``, the repeated spans in that content with
+    the smallest id that has them.  An anchor with more than ``split`` contents is
+    split to windows instead.  With ``later_only`` a span counts only in documents
+    with a larger id than the smallest that has it.  Returns ``id``, ``tag``, ``spans``.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = reader()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = [segments(s, window, run) for s in read(part["text"].to_pylist())]
+                part, found, hashes = batch.slice(at, 500), [], []
+                for symbols in read(part["text"].to_pylist()):
+                    anchor, start, count = segments(symbols, window, run)
+                    data, size = memoryview(symbols.tobytes()), symbols.itemsize
+                    ends = (start + count + window - 1) * size
+                    hashes += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip((start * size).tolist(), ends.tolist())]
+                    found.append((anchor, start, count))
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 anchor, start, count = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(owner), part["tag"].take(owner), pa.array(anchor.view(np.int64)),
+                     pa.array(np.array(hashes, np.uint64).view(np.int64)),
                      pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    names=["id", "tag", "anchor", "start", "count"],
+                    names=["id", "tag", "anchor", "hash", "start", "count"],
                 )
 
-    anchors = docs.mapInArrow(find, "id bigint, tag bigint, anchor bigint, start int, count int")
-    again = anchors.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high")
-    ).where(repeated).select("anchor", (F.col("n") > split).alias("whole"))
+    everywhere = docs.mapInArrow(find, "id bigint, tag bigint, anchor bigint, hash bigint, start int, count int")
+    again = everywhere.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
+        (F.min("hash") < F.max("hash")).alias("several"),
+    ).where("low < high" if later_only else "n > 1").select("anchor", "several", *["low"] * later_only)
+    folder = work_dir(docs.sparkSession, "repeated-places")
+    everywhere.join(again, "anchor").write.parquet(folder)
+    places = docs.sparkSession.read.parquet(folder)
+
+    # One copy of each content, cut out of the first text that has it.
+    contents = places.where("several").groupBy("anchor", "hash").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "tag", "start", "count")).alias("first")
+    )
+    crowds = contents.groupBy("anchor").agg((F.count(F.lit(1)) > split).alias("whole"))
     wanted = (
-        anchors.join(again, "anchor").groupBy("id", "tag")
-        .agg(F.collect_list(F.struct("start", "count", "anchor", "whole")).alias("found"))
+        contents.join(crowds, "anchor").groupBy(F.col("first.id").alias("id"), F.col("first.tag").alias("tag"))
+        .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "hash", "copies", "whole")).alias("found"))
     )
-
     kinds = {
-        "id": pa.int64(), "tag": pa.int64(), "start": pa.int32(), "anchor": pa.int64(), "whole": pa.bool_(),
+        "anchor": pa.int64(), "hash": pa.int64(), "copies": pa.int64(), "low": pa.int64(), "at": pa.int32(),
         "content": pa.binary(),
     }
 
-    def places(found: list[dict], content: Callable[[int, int], bytes]) -> Iterator[tuple]:
-        for f in found:
+    def pieces(row: dict) -> Iterator[tuple]:
+        content = cut(row["text"])
+        for f in row["found"]:
+            name = f["anchor"], f["hash"], f["copies"], row["id"]
             if not f["whole"]:
-                yield f["start"], f["anchor"], False, content(f["start"], f["start"] + f["count"] + window - 1)
+                yield *name, None, content(f["start"], f["start"] + f["count"] + window - 1)
                 continue
-            for at in range(f["start"], f["start"] + f["count"]):
-                digest = hashlib.blake2b(content(at, at + window), digest_size=24).digest()
-                yield at, int.from_bytes(digest[:8], "little", signed=True), True, digest
+            for at in range(f["count"]):
+                data = content(f["start"] + at, f["start"] + at + window)
+                yield *name, at, hashlib.blake2b(data, digest_size=24).digest()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
-                rows = [
-                    (r["id"], r["tag"], *place)
-                    for r in batch.slice(at, 100).to_pylist() for place in places(r["found"], cut(r["text"]))
-                ]
+                rows = [piece for row in batch.slice(at, 100).to_pylist() for piece in pieces(row)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=[*kinds]
                 )
 
-    return docs.join(wanted, ["id", "tag"]).select("id", "tag", "text", "found").mapInArrow(
-        extract, "id bigint, tag bigint, start int, anchor bigint, whole boolean, content binary"
+    cut_out = docs.join(wanted, ["id", "tag"]).select("id", "tag", "text", "found").mapInArrow(
+        extract, "anchor bigint, hash bigint, copies bigint, low bigint, at int, content binary"
+    )
+    compared = cut_out.where("at IS NULL").drop("at").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        compare, "anchor bigint, hash bigint, marks array<struct<a: int, b: int, low: bigint>>"
     )
+    windows = cut_out.where("at IS NOT NULL")
+    equal = windows.groupBy("content").agg(F.sum("copies").alias("n"), F.min("low").alias("low")).where("n > 1")
+    alone = windows.select("anchor", "hash", "at", "content").join(equal, "content").groupBy("anchor", "hash").agg(
+        F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + window).alias("b"), "low")).alias("marks")
+    )
+
+    def span(a, b):
+        return F.struct((F.col("start") + a).alias("a"), (F.col("start") + b).alias("b"))
+
+    marks = F.filter("marks", lambda m: m["low"] < F.col("id")) if later_only else F.col("marks")
+    settled = places.where("NOT several AND low < id" if later_only else "NOT several").select(
+        "id", "tag", F.array(span(F.lit(0), F.col("count") + (window - 1))).alias("spans")
+    )
+    checked = places.where("several").join(compared.union(alone), ["anchor", "hash"]).select(
+        "id", "tag", F.transform(marks, lambda m: span(m["a"], m["b"])).alias("spans")
+    ).where(F.size("spans") > 0)
+    return settled.union(checked).groupBy("id", "tag").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def by_anchor(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -146,21 +188,6 @@ def by_anchor(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def removed_spans(parts: DataFrame, verdicts: DataFrame, spans) -> DataFrame:
-    """Bring the verdict on each content back to every place that has it.
-
-    ``spans`` is an expression for the removed spans of a place, relative to
-    ``start``, as an array of ``a`` and ``b``.  Returns ``id``, ``tag``, ``spans``.
-    """
-    light = parts.select("id", "tag", "start", "anchor", F.xxhash64("content").alias("content_hash"))
-    return (
-        light.join(verdicts, ["anchor", "content_hash"])
-        .select("id", "tag", "start", F.explode(spans).alias("s"))
-        .groupBy("id", "tag")
-        .agg(F.collect_list(F.struct((F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))).alias("spans"))
-    )
-
-
 def covered(spans: list[dict] | None, length: int) -> np.ndarray:
     """Which of ``length`` symbols lie in any of the spans."""
     change = np.zeros(length + 1, np.int64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyflow.llm.anchors import by_anchor, covered, keyed, removed_spans, repeated_segments
+from eddyflow.llm.anchors import by_anchor, covered, keyed, repeated_spans
 from eddyflow.llm.common import send_code
 from eddyflow.sources.tables import read_table
 
@@ -80,31 +80,25 @@ def match_lengths(parts: list[bytes]) -> np.ndarray:
 
 
 def _index(length: int):
-    """Index contents by anchor and return the spans that occur elsewhere."""
+    """Index the contents of each anchor and return their spans that occur elsewhere."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("low", pa.int64())]))
         for table in by_anchor(batches, INDEX_BYTES):
             contents = table["content"].to_pylist()
-            wholes = table["whole"].to_pylist()
-            # The windows of one content differ, so it can only match another one of its anchor.
-            _, group, count = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-            alone = count[group] == 1
-            found = match_lengths([c for c, one in zip(contents, alone) if not one]) >= length
+            found = match_lengths(contents) >= length
             rows, at = [], 0
-            for content, copies, whole, one in zip(contents, table["copies"].to_pylist(), wholes, alone):
-                if one:
-                    rows.append([{"a": 0, "b": length if whole else len(content)}] if copies > 1 else [])
-                    continue
-                starts = found[at : at + len(content)].copy()
+            for content, copies in zip(contents, table["copies"].to_pylist()):
+                starts = found[at : at + len(content)]
                 at += len(content) + 1
                 if copies > 1:
-                    starts[: len(content) - length + 1] = True
+                    rows.append([{"a": 0, "b": len(content)}])
+                    continue
                 edges = np.flatnonzero(np.diff(starts, prepend=False, append=False))
                 rows.append([{"a": int(a), "b": int(b) + length - 1} for a, b in zip(edges[::2], edges[1::2])])
-            kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
-            yield from pa.table({
-                "anchor": table["anchor"], "content_hash": table["content_hash"], "marks": pa.array(rows, kind),
-            }).to_batches()
+            yield from pa.table(
+                {"anchor": table["anchor"], "hash": table["hash"], "marks": pa.array(rows, kind)}
+            ).to_batches()
 
     return run
 
@@ -113,8 +107,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, split: int = 20
     """Remove every byte that lies in a passage of ``length`` bytes that also starts elsewhere.
 
     Texts are judged as UTF-8, each on its own, so no passage spans two of them;
-    repeats within a text count.  ``split`` bounds what one index has to hold.  Returns ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` and ``kept``, the remaining bytes (a cut may split a character).
+    repeats within a text count.  ``split`` bounds the contents that one index
+    has to hold.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the
+    remaining bytes (a cut may split a character).
 
     A null text is empty.  Texts shorter than ``length`` stay whole.  Rows that
     repeat a ``doc_id`` or a whole row are documents of their own.  An empty table
@@ -129,15 +124,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, split: int = 20
         data = text.encode("utf-8", "surrogatepass")
         return lambda a, b: data[a:b]
 
-    parts = repeated_segments(texts, reader, length, 16, cut, F.col("n") > 1, split)
-    distinct = parts.groupBy("anchor", "whole", "content").agg(F.count(F.lit(1)).alias("copies"))
-    verdicts = (
-        distinct.withColumn("content_hash", F.xxhash64("content"))
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_index(length), "anchor bigint, content_hash bigint, marks array<struct<a: int, b: int>>")
-        .where(F.size("marks") > 0)
-    )
-    spans = removed_spans(parts, verdicts, "marks")
+    # Long anchors keep common phrases apart; a passage may be too short for them.
+    run = 1 << max(0, (length // 3).bit_length() - 1)
+    spans = repeated_spans(texts, reader, length, run, cut, _index(length), split, later_only=False)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyflow.llm.anchors import by_anchor, covered, keyed, removed_spans, repeated_segments
+from eddyflow.llm.anchors import by_anchor, covered, keyed, repeated_spans
 from eddyflow.llm.common import send_code
 from eddyflow.llm.word_hashes import WordHasher
 from eddyflow.sources.tables import read_table
@@ -51,34 +51,25 @@ def first_owners(words: np.ndarray, owners: np.ndarray, starts: np.ndarray, leng
 
 
 def _subtrees(length: int):
-    """Build the subtree of each anchor; return the lowest document of each window."""
+    """Build the subtree of each anchor; return each window with the lowest document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for table in by_anchor(batches, TREE_BYTES):
-            whole = table["whole"].to_numpy()
-            single = table.filter(pa.array(whole))  # one window, and its lowest document is known
-            yield from pa.table({
-                "anchor": single["anchor"], "content_hash": single["content_hash"],
-                "lowest": pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(single) + 1), pa.int32()), pa.array(single["low"].to_numpy())
-                ),
-            }).to_batches()
-            table = table.filter(pa.array(~whole))
-            if not len(table):
-                continue
             contents = table["content"].to_pylist()
             sizes = np.array([c.count(b" ") + 1 for c in contents])
             words = hasher.block(b" ".join(contents))[0]
             begins = np.cumsum(sizes) - sizes
             counts = sizes - length + 1
-            starts = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             owners = np.repeat(table["low"].to_numpy(), counts)
-            lowest = first_owners(words, owners, starts, length)
+            lowest = first_owners(words, owners, np.repeat(begins, counts) + at, length)
+            marks = pa.StructArray.from_arrays(
+                [pa.array(at, pa.int32()), pa.array(at + length, pa.int32()), pa.array(lowest)], ["a", "b", "low"]
+            )
             offsets = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
             yield from pa.table({
-                "anchor": table["anchor"], "content_hash": table["content_hash"],
-                "lowest": pa.ListArray.from_arrays(offsets, pa.array(lowest)),
+                "anchor": table["anchor"], "hash": table["hash"], "marks": pa.ListArray.from_arrays(offsets, marks),
             }).to_batches()
 
     return run
@@ -88,7 +79,7 @@ def remove_later_passages(docs: DataFrame, length: int = 13, split: int = 50_000
     """Remove every word in a run of ``length`` words that a document with a smaller id has too.
 
     Words are runs of anything but ASCII white space, unchanged.  ``split`` bounds
-    the segments of one subtree.  Returns
+    the contents of one subtree.  Returns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by
     one space.
 
@@ -106,18 +97,7 @@ def remove_later_passages(docs: DataFrame, length: int = 13, split: int = 50_000
         words = re.findall(_WORD, text)
         return lambda a, b: " ".join(words[a:b]).encode("utf-8", "surrogatepass")
 
-    parts = repeated_segments(texts, reader, length, 4, cut, F.col("low") < F.col("high"), split)
-    distinct = parts.groupBy("anchor", "whole", "content").agg(F.min("id").alias("low"))
-    verdicts = (
-        distinct.withColumn("content_hash", F.xxhash64("content"))
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_subtrees(length), "anchor bigint, content_hash bigint, lowest array<bigint>")
-    )
-    marks = F.filter(
-        F.transform("lowest", lambda x, i: F.when(x < F.col("id"), F.struct(i.alias("a"), (i + length).alias("b")))),
-        lambda s: s.isNotNull(),
-    )
-    spans = removed_spans(parts, verdicts, marks)
+    spans = repeated_spans(texts, reader, length, 4, cut, _subtrees(length), split, later_only=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
