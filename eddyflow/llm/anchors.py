@@ -116,10 +116,8 @@ def repeated_spans(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "tag", "start", "count")).alias("first")
     )
     crowds = contents.groupBy("anchor").agg((F.count(F.lit(1)) > split).alias("whole"))
-    wanted = (
-        contents.join(crowds, "anchor").groupBy(F.col("first.id").alias("id"), F.col("first.tag").alias("tag"))
-        .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", "hash", "copies", "whole")).alias("found"))
-    )
+    contents.join(crowds, "anchor").write.parquet(f"{folder}-contents")
+    contents = docs.sparkSession.read.parquet(f"{folder}-contents")
     kinds = {
         "anchor": pa.int64(), "hash": pa.int64(), "copies": pa.int64(), "low": pa.int64(), "at": pa.int32(),
         "content": pa.binary(),
@@ -144,13 +142,18 @@ def repeated_spans(
                     [pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=[*kinds]
                 )
 
-    cut_out = docs.join(wanted, ["id", "tag"]).select("id", "tag", "text", "found").mapInArrow(
-        extract, "anchor bigint, hash bigint, copies bigint, low bigint, at int, content binary"
-    )
-    compared = cut_out.where("at IS NULL").drop("at").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    def cut_out(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(F.col("first.id").alias("id"), F.col("first.tag").alias("tag")).agg(
+            F.collect_list(F.struct("first.start", "first.count", "anchor", "hash", "copies", "whole")).alias("found")
+        )
+        return docs.join(wanted, ["id", "tag"]).select("id", "tag", "text", "found").mapInArrow(
+            extract, "anchor bigint, hash bigint, copies bigint, low bigint, at int, content binary"
+        )
+
+    compared = cut_out(contents.where("NOT whole")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "anchor bigint, hash bigint, marks array<struct<a: int, b: int, low: bigint>>"
     )
-    windows = cut_out.where("at IS NOT NULL")
+    windows = cut_out(contents.where("whole"))
     equal = windows.groupBy("content").agg(F.sum("copies").alias("n"), F.min("low").alias("low")).where("n > 1")
     alone = windows.select("anchor", "hash", "at", "content").join(equal, "content").groupBy("anchor", "hash").agg(
         F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + window).alias("b"), "low")).alias("marks")
@@ -169,12 +172,15 @@ def repeated_spans(
     return settled.union(checked).groupBy("id", "tag").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def by_anchor(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Regroup batches sorted by ``anchor`` to tables of about ``size`` bytes that split no anchor."""
+def by_anchor(batches: Iterator[pa.RecordBatch], size: int, rows: int = 2000) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``anchor`` to tables of about ``size`` bytes that split no anchor.
+
+    Tables grow by ``rows`` rows at a time.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
             if held and sum(b.nbytes for b in held) >= size:
                 other = part["anchor"].to_numpy() != held[-1]["anchor"][-1].as_py()
                 same = int(other.argmax()) if other.any() else len(other)

@@ -27,7 +27,7 @@ from eddyflow.sources.tables import read_table
 
 send_code(__name__)
 
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 16  # small enough to be sorted in a processor's cache
 
 
 def match_lengths(parts: list[bytes]) -> np.ndarray:
@@ -84,7 +84,7 @@ def _index(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("low", pa.int64())]))
-        for table in by_anchor(batches, INDEX_BYTES):
+        for table in by_anchor(batches, INDEX_BYTES, rows=50):
             contents = table["content"].to_pylist()
             found = match_lengths(contents) >= length
             rows, at = [], 0

@@ -10,7 +10,6 @@ the lowest document below it is the one that keeps it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,11 @@ from eddyflow.sources.tables import read_table
 send_code(__name__)
 
 TREE_BYTES = 1 << 23
-_WORD = r"[^\x20\x09-\x0D]+"
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8; bytes are split at ASCII white space only."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
 
 def first_owners(words: np.ndarray, owners: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -94,8 +97,8 @@ def remove_later_passages(docs: DataFrame, length: int = 13, split: int = 50_000
         return WordHasher().texts
 
     def cut(text: str):
-        words = re.findall(_WORD, text)
-        return lambda a, b: " ".join(words[a:b]).encode("utf-8", "surrogatepass")
+        words = split_words(text)
+        return lambda a, b: b" ".join(words[a:b])
 
     spans = repeated_spans(texts, reader, length, 4, cut, _subtrees(length), split, later_only=True)
 
@@ -104,9 +107,14 @@ def remove_later_passages(docs: DataFrame, length: int = 13, split: int = 50_000
             for at in range(0, batch.num_rows, 200):
                 part, rows = batch.slice(at, 200), []
                 for text, removed in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
-                    words = re.findall(_WORD, text or "")
+                    words = split_words(text)
+                    if not removed:
+                        rows.append((len(words), 0, b" ".join(words)))
+                        continue
                     gone = covered(removed, len(words))
-                    rows.append((len(words), int(gone.sum()), " ".join(w for w, g in zip(words, gone) if not g)))
+                    edges = np.flatnonzero(np.diff(~gone, prepend=False, append=False)).tolist()
+                    kept = b" ".join(b" ".join(words[a:b]) for a, b in zip(edges[::2], edges[1::2]))
+                    rows.append((len(words), int(gone.sum()), kept))
                 n, removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
