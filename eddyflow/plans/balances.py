@@ -4,8 +4,8 @@ Balance messages arrive on a bus as ``(partition, offset, key, value, time)``
 with a JSON payload.  The pipeline decodes them with a fixed schema, applies
 each event to the stored account state (``POSTED`` replaces the ledger slot,
 ``SHADOW`` the shadow slot; balances are replaced, never added), routes
-events of unknown accounts to a dead-letter topic, and writes a new version
-of the account table in which each slot takes its newest event by numeric
+events of unknown accounts to a dead-letter topic, and writes a new account
+table in which each slot takes its newest event by numeric
 sequence.
 
 Scale notes
@@ -21,7 +21,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyflow import session
@@ -199,37 +199,30 @@ def write_back_balances(state: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select("acnt_id_num", *slot("_shdw", "shdw_bal"), *slot("_ldgr", "ldgr_bal"))
 
 
-def write_back_stream(
-    spark: SparkSession,
-    events: DataFrame,
-    initial_state: DataFrame,
-    versions_root: str,
-    checkpoint: str,
-) -> None:
-    """Maintain account-table versions from a stream of decoded events.
-
-    Micro-batch ``N`` reads the newest complete version below ``N`` (or the
-    initial state) and writes version ``N`` to ``<versions_root>/batch_id=N``.
-    The input table is never overwritten; a replayed batch recomputes the
-    same version from the same base, and a restart resumes from the
-    checkpoint.  (At very large account counts, bucket the versions by
-    account and rewrite only touched buckets.)
+def newest_events(events: DataFrame) -> DataFrame:
+    """The event that each account's slot would take, one row per account and status.
+
+    Taking the newest of the newest gives the same rows, so a stream can be
+    reduced micro-batch by micro-batch, and a replayed batch changes nothing.
     """
+    counts = F.col("balance_status").isin(LEDGER_STATUS, SHADOW_STATUS) & F.col("seq_num").isNotNull()
+    newest = F.max(F.when(counts, F.struct("seq_num", "event_time", "msg_partition", "msg_offset", "balance")))
+    return (
+        events.groupBy("acnt_id_num", "balance_status").agg(newest.alias("_newest"))
+        .where(F.col("_newest").isNotNull()).select("acnt_id_num", "balance_status", "_newest.*")
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        s = batch.sparkSession
-        base = initial_state
-        if sinks.has_batches(s, versions_root):
-            versions = sinks.read_batches(s, versions_root)
-            prev = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if prev is not None:
-                base = versions.where(F.col("batch_id") == F.lit(prev)).drop("batch_id")
-        new = write_back_balances(base, batch)
-        new.write.mode("overwrite").parquet(f"{versions_root}/batch_id={batch_id}")
 
-    runner.drain(events, checkpoint=checkpoint, foreach_batch=apply)
+def write_back_stream(events: DataFrame, changes_root: str, checkpoint: str) -> None:
+    """Collect the newest event of each account and slot from a stream.
+
+    Every micro-batch writes its own folder under ``changes_root`` and reads no
+    other, so its cost does not grow with the account table, and a restart
+    resumes from the checkpoint.  :func:`write_back_balances` applies the
+    collected changes to the stored accounts.
+    """
+    write = sinks.batch_folder_writer(changes_root, lambda batch, _: newest_events(batch))
+    runner.drain(events, checkpoint=checkpoint, foreach_batch=write)
 
 
 def refreshing_lookup_stream(
@@ -297,8 +290,65 @@ def balance_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     work = session.work_dir(spark, "balance_write_back")
     events = decode_balance_events(stream_table(spark, data_dir, "balance_events"))
-    write_back_stream(spark, events, _state(spark, data_dir), f"{work}/versions", f"{work}/checkpoint")
-    return sinks.latest_batch(spark, f"{work}/versions").select(*ACCOUNT_LAYOUT)
+    write_back_stream(events, f"{work}/changes", f"{work}/checkpoint")
+    changes = sinks.read_batches(spark, f"{work}/changes")
+    write_back_balances(_state(spark, data_dir), changes).select(*ACCOUNT_LAYOUT).write.parquet(f"{work}/accounts")
+    return spark.read.parquet(f"{work}/accounts")
+
+
+def dead_letter_account_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account row that the messages of each unknown account would give."""
+    session.prepare(spark)
+    events = _events(spark, data_dir)
+    ids = read_table(spark, data_dir, "accounts").select("acnt_id_num")
+    lost = joins.unmatched(events, ids, "acnt_id_num").where(F.col("acnt_id_num").isNotNull())
+    seen = lost.groupBy("acnt_id_num").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
+    )
+    kinds = {"amt": "decimal(18,2)", "dttm": "timestamp", "seq": "bigint"}
+    blank = [F.lit(None).cast(kinds[c.rsplit("_", 1)[1]]).alias(c) for c in ACCOUNT_FIELDS]
+    opened = write_back_balances(seen.select("acnt_id_num", *blank), lost)
+    return seen.join(opened, "acnt_id_num").select("acnt_id_num", "messages", "first_seen", "last_seen", *ACCOUNT_FIELDS)
+
+
+def balance_history(events: DataFrame) -> DataFrame:
+    """The periods for which each account's slots held each balance, by event time.
+
+    An event that is older by sequence than the one held gives no period.  One
+    account may have a large share of all events, so its days are ordered apart,
+    and only one row per day carries the state from day to day.
+    """
+    slot = F.when(F.col("balance_status") == LEDGER_STATUS, "ledger").when(F.col("balance_status") == SHADOW_STATUS, "shadow")
+    day_key = ["acnt_id_num", "slot", "day"]
+    in_day = Window.partitionBy(*day_key).orderBy("valid_from")
+    by_day = Window.partitionBy("acnt_id_num", "slot").orderBy("day")
+
+    moments = (
+        events.withColumn("slot", slot).where("acnt_id_num IS NOT NULL AND slot IS NOT NULL")
+        .where("seq_num IS NOT NULL AND event_time IS NOT NULL")
+        .groupBy("acnt_id_num", "slot", F.col("event_time").alias("valid_from"))
+        .agg(F.max(F.struct("seq_num", "msg_partition", "msg_offset", "balance")).alias("e"))
+        .select("acnt_id_num", "slot", "valid_from", F.to_date("valid_from").alias("day"), "e.seq_num", "e.balance")
+    )
+    held_before = moments.groupBy(*day_key).agg(F.max("seq_num").alias("top")).select(
+        *day_key, F.max("top").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("before")
+    )
+    earlier = F.max("seq_num").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    taken = (
+        moments.withColumn("earlier", earlier).join(held_before, day_key)
+        .where(F.col("seq_num") >= F.coalesce(F.greatest("earlier", "before"), "seq_num"))
+    )
+    next_day = taken.groupBy(*day_key).agg(F.min("valid_from").alias("first")).select(
+        *day_key, F.lead("first").over(by_day).alias("next_first")
+    )
+    return taken.withColumn("next", F.lead("valid_from").over(in_day)).join(next_day, day_key).select(
+        "acnt_id_num", "slot", "valid_from", F.coalesce("next", "next_first").alias("valid_to"), "balance", "seq_num"
+    )
+
+
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated ledger and shadow balances of every account."""
+    return balance_history(_events(spark, data_dir))
 
 
 def balance_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -703,3 +753,35 @@ BATCH_SQL_EXPORT_SQL = f"""
 WITH e AS ({DECODED_EVENTS_SQL})
 SELECT acnt_id_num, balance, seq_num FROM e WHERE balance_status = 'POSTED'
 """
+
+ACCOUNT_RECOVERY_SQL = f"""
+WITH e AS ({DECODED_EVENTS_SQL}),
+lost AS (SELECT * FROM e WHERE acnt_id_num NOT IN (SELECT acnt_id_num FROM accounts WHERE acnt_id_num IS NOT NULL)),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY acnt_id_num, balance_status
+    ORDER BY seq_num DESC, event_time DESC NULLS LAST, msg_partition DESC, msg_offset DESC) AS rn
+  FROM lost WHERE seq_num IS NOT NULL AND balance_status IN ('POSTED', 'SHADOW')
+),
+c AS (SELECT acnt_id_num, count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen FROM lost GROUP BY 1)
+SELECT c.*, s.balance AS shdw_bal_amt, s.event_time AS shdw_bal_dttm, s.seq_num AS shdw_bal_seq,
+       l.balance AS ldgr_bal_amt, l.event_time AS ldgr_bal_dttm, l.seq_num AS ldgr_bal_seq
+FROM c
+LEFT JOIN ranked s ON s.acnt_id_num = c.acnt_id_num AND s.rn = 1 AND s.balance_status = 'SHADOW'
+LEFT JOIN ranked l ON l.acnt_id_num = c.acnt_id_num AND l.rn = 1 AND l.balance_status = 'POSTED'
+"""
+
+BALANCE_HISTORY_SQL = f"""
+WITH e AS ({DECODED_EVENTS_SQL}), m AS (
+  SELECT *, CASE balance_status WHEN 'POSTED' THEN 'ledger' ELSE 'shadow' END AS slot,
+         row_number() OVER (PARTITION BY acnt_id_num, balance_status, event_time
+                            ORDER BY seq_num DESC, msg_partition DESC, msg_offset DESC) AS rn
+  FROM e WHERE acnt_id_num IS NOT NULL AND seq_num IS NOT NULL AND event_time IS NOT NULL
+    AND balance_status IN ('POSTED', 'SHADOW')
+), h AS (
+  SELECT *, max(seq_num) OVER (PARTITION BY acnt_id_num, slot ORDER BY event_time) AS top FROM m WHERE rn = 1
+)
+SELECT acnt_id_num, slot, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY acnt_id_num, slot ORDER BY event_time) AS valid_to, balance, seq_num
+FROM h WHERE seq_num = top
+"""

@@ -11,7 +11,7 @@ is collapsed map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyflow import session
@@ -70,6 +70,29 @@ def device_windows(readings: DataFrame, time_col: str, size: str, slide: str | N
     return windows.windowed_aggregate(readings, time_col, size, ["device_id"], measures, slide=slide, watermark=watermark)
 
 
+def device_outages(readings: DataFrame, longest: str = "1 hour") -> DataFrame:
+    """Gaps of more than ``longest`` between a device's readings, by event time.
+
+    Each day of a device is ordered apart, and only its first and last reading
+    meet other days, so a busy device does not end up in one task.
+    """
+    times = readings.select("device_id", "event_time").where("device_id IS NOT NULL AND event_time IS NOT NULL").distinct()
+    times = times.withColumn("day", F.to_date("event_time"))
+    in_day = Window.partitionBy("device_id", "day").orderBy("event_time")
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    within = times.select("device_id", F.lag("event_time").over(in_day).alias("silent_from"), F.col("event_time").alias("silent_to"))
+    ends = times.groupBy("device_id", "day").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    between = ends.select("device_id", F.lag("last").over(by_day).alias("silent_from"), F.col("first").alias("silent_to"))
+    return within.union(between).where(F.col("silent_to") > F.col("silent_from") + F.expr(f"INTERVAL {longest}")).select(
+        "*", (F.unix_seconds("silent_to") - F.unix_seconds("silent_from")).alias("silent_seconds")
+    )
+
+
+def glucose_device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than an hour without a reading, per device."""
+    return device_outages(_batch(spark, data_dir))
+
+
 def glucose_device_mean_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reading per device over 30-second event-time windows."""
     return device_windows(_valid(_batch(spark, data_dir), True), "event_time", "30 seconds")
@@ -183,3 +206,14 @@ SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, device_id,
        count(*) AS readings, avg(blood_glucose) AS mean_glucose
 FROM w GROUP BY ALL
 """
+
+DEVICE_OUTAGES_SQL = f"""
+WITH r AS ({PARSED_READINGS_SQL}), t AS (
+  SELECT DISTINCT device_id, event_time FROM r WHERE device_id IS NOT NULL AND event_time IS NOT NULL
+), g AS (
+  SELECT device_id, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS silent_from, event_time AS silent_to
+  FROM t
+)
+SELECT *, CAST(epoch(silent_to) - epoch(silent_from) AS BIGINT) AS silent_seconds
+FROM g WHERE silent_to > silent_from + INTERVAL 1 HOUR
+"""

@@ -15,6 +15,7 @@ CASES = [
     (G.glucose_arrival_second_totals, G.ARRIVAL_SECOND_TOTALS_SQL),
     (G.glucose_arrival_sliding, G.ARRIVAL_SLIDING_SQL),
     (G.glucose_arrival_tumbling, G.ARRIVAL_TUMBLING_SQL),
+    (G.glucose_device_outages, G.DEVICE_OUTAGES_SQL),
 ]
 
 
