@@ -63,8 +63,3 @@ def stamp_processing_time(df: DataFrame, name: str = "processing_time", clock: C
     makes processing-time results repeatable in tests and backfills.
     """
     return df.withColumn(name, clock if clock is not None else F.current_timestamp())
-
-
-def stamp_time_text(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    """The instant in ``ts_col`` as 'yyyy-MM-dd HH:mm:ss' text (session zone)."""
-    return df.withColumn(name, F.date_format(F.col(ts_col), "yyyy-MM-dd HH:mm:ss"))

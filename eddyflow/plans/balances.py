@@ -21,6 +21,8 @@ Scale notes
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ from eddyflow.streaming import runner, sinks
 ACCOUNT_FIELDS = ["shdw_bal_amt", "shdw_bal_dttm", "shdw_bal_seq", "ldgr_bal_amt", "ldgr_bal_dttm", "ldgr_bal_seq"]
 ACCOUNT_LAYOUT = ["acnt_id_num"] + ACCOUNT_FIELDS
 
+# Tables that hold one message feed, in the order of arrival.
+BALANCE_FEEDS = ["balance_feed_1", "balance_feed_2", "balance_feed_3", "balance_feed_4"]
+
 LEDGER_STATUS = "POSTED"
 SHADOW_STATUS = "SHADOW"
 
@@ -268,16 +273,38 @@ def balance_event_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_balance_events(_events(spark, data_dir), _state(spark, data_dir))
 
 
+def deliver_balances(events: DataFrame, state: DataFrame, accounts_sink, dead_letter_sink, checkpoint: str) -> None:
+    """Apply a stream of events; known accounts go to one sink, dead letters to another.
+
+    The sinks make a foreachBatch writer from a transform of the batch, such as
+    ``partial(sinks.batch_folder_writer, folder)`` or
+    ``partial(sinks.topic_writer, servers, topic)``.  A batch is decoded once for
+    both.  After a stop it resumes from the checkpoint.
+    """
+    known = accounts_sink(lambda batch, _: apply_balance_events(batch, state).where("is_matched"))
+    lost = dead_letter_sink(lambda batch, _: dead_letter_messages(batch, state.select("acnt_id_num")))
+    runner.drain(events, checkpoint=checkpoint, foreach_batch=sinks.fan_out(known, lost))
+
+
 def balance_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead-letter key/value messages for events of unknown accounts."""
-    ids = read_table(spark, data_dir, "accounts").select("acnt_id_num")
-    return dead_letter_messages(_events(spark, data_dir), ids)
+    """Dead-letter key/value messages for events of unknown accounts, as delivered."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "balance_dead_letters")
+    folders = [partial(sinks.batch_folder_writer, f"{work}/{name}") for name in ("accounts", "dead-letters")]
+    events = decode_balance_events(stream_table(spark, data_dir, "balance_events"))
+    deliver_balances(events, _state(spark, data_dir), *folders, f"{work}/checkpoint")
+    return sinks.read_batches(spark, f"{work}/dead-letters").drop("batch_id")
 
 
 def account_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed account export with a validity flag and the failing fields."""
+    """Typed account export with a validity flag and the failing fields.
+
+    Invalid rows are also written to a quarantine folder.
+    """
     session.prepare(spark)
-    return parse_account_state(read_table(spark, data_dir, "accounts"), with_validation=True)
+    loaded = parse_account_state(read_table(spark, data_dir, "accounts"), with_validation=True)
+    quarantine_invalid_accounts(loaded, session.work_dir(spark, "invalid-accounts"))
+    return loaded
 
 
 def quarantine_invalid_accounts(loaded: DataFrame, path: str) -> None:
@@ -296,6 +323,88 @@ def balance_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/accounts")
 
 
+def archive_and_write_back(
+    spark: SparkSession, data_dir: str, feeds: list[str], work: str, stop_after: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Archive a message feed and apply it to the accounts, from one stream.
+
+    ``feeds`` names the tables that hold the feed.  With ``stop_after`` the job
+    stops after that many of them, and a new run resumes from its checkpoint.  Returns the archive and the new account table.
+    """
+    layout = read_table(spark, data_dir, feeds[0]).schema
+    write = sinks.fan_out(
+        sinks.batch_folder_writer(f"{work}/archive"),
+        sinks.batch_folder_writer(f"{work}/changes", lambda batch, _: newest_events(batch)),
+    )
+    for end in [len(feeds)] if stop_after is None else [stop_after, len(feeds)]:
+        raw = spark.readStream.schema(layout).parquet(table_path(data_dir, f"{{{','.join(feeds[:end])}}}"))
+        runner.drain(decode_balance_events(raw), checkpoint=f"{work}/checkpoint", foreach_batch=write)
+    changes = sinks.read_batches(spark, f"{work}/changes")
+    write_back_balances(_state(spark, data_dir), changes).select(*ACCOUNT_LAYOUT).write.parquet(f"{work}/accounts")
+    archive = sinks.read_batches(spark, f"{work}/archive").drop("batch_id")
+    return archive, spark.read.parquet(f"{work}/accounts")
+
+
+def _contents(df: DataFrame) -> tuple:
+    """Row count and sum of row hashes: equal for equal rows in any order."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
+def balance_stream_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+    """Accounts and archived messages of a feed whose job was stopped and resumed.
+
+    The job also runs without a stop, and it is an error if the two runs differ.
+    """
+    session.prepare(spark)
+    resumed, whole = (
+        archive_and_write_back(spark, data_dir, BALANCE_FEEDS, session.work_dir(spark, "stream_restart"), stop)
+        for stop in (stop_after, None)
+    )
+    for name, one, other in zip(("archive", "account table"), resumed, whole):
+        if _contents(one) != _contents(other):
+            raise RuntimeError(f"the {name} of the resumed run differs from that of the uninterrupted run")
+    archive, accounts = resumed
+    archived = archive.groupBy("acnt_id_num").agg(F.count(F.lit(1)).alias("archived_messages"))
+    return accounts.join(archived, "acnt_id_num", "full").select(
+        "acnt_id_num", F.coalesce("archived_messages", F.lit(0)).alias("archived_messages"), *ACCOUNT_FIELDS
+    )
+
+
+def late_messages(events: DataFrame, delays: list[int]) -> DataFrame:
+    """How many events each watermark delay, in seconds, would drop.
+
+    An event is late if it is older than the newest event time among all earlier
+    messages, less the delay.  Messages are put in order within each minute of
+    broker time, and only one row a minute carries the newest time onwards.
+    """
+    counted = (
+        events.where("event_time IS NOT NULL")
+        .groupBy(F.unix_micros("msg_time").alias("arrived"), F.unix_micros("event_time").alias("happened"))
+        .agg(F.count(F.lit(1)).alias("n")).withColumn("minute", F.floor(F.col("arrived") / 60_000_000))
+    )
+    by_minute = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy("minute").agg(F.max("happened").alias("top")).select(
+        "minute", F.max("top").over(by_minute).alias("before")
+    )
+    in_minute = Window.partitionBy("minute").orderBy("arrived").rangeBetween(Window.unboundedPreceding, -1)
+    lag = F.greatest("before", F.max("happened").over(in_minute)) - F.col("happened")
+    judged = counted.join(before, "minute").select("n", lag.alias("lag"))
+    counts = judged.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("messages"), F.array(*[
+        F.struct(F.lit(d).cast("bigint").alias("delay_seconds"),
+                 F.coalesce(F.sum(F.when(F.col("lag") > d * 1_000_000, F.col("n"))), F.lit(0)).alias("late_messages"))
+        for d in delays
+    ]).alias("late"))
+    share = F.when(F.col("messages") > 0, F.col("late_messages") / F.col("messages"))
+    return counts.select("messages", F.inline("late")).select(
+        "delay_seconds", "messages", "late_messages", share.alias("late_share")
+    )
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that watermarks of 10 seconds to a day would drop."""
+    return late_messages(_events(spark, data_dir), [10, 30, 180, 3_600, 86_400])
+
+
 def dead_letter_account_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account row that the messages of each unknown account would give."""
     session.prepare(spark)
@@ -444,11 +553,12 @@ def balance_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windowed counts over a stream with a watermark, in append mode.
+    """Windowed counts over a stream with a watermark, in update mode.
 
     Events more than one hour behind the greatest event time seen in an
-    earlier micro-batch are dropped; each 15-minute window is emitted once,
-    when the watermark passes its end.  The stream is read two files per
+    earlier micro-batch are dropped.  Each 15-minute window is emitted whenever it
+    changes, and its last version counts, so windows still open at the end are
+    in the result.  The stream is read two files per
     micro-batch, so a folder of many files replays as many batches.
     """
     session.prepare(spark)
@@ -462,8 +572,8 @@ def balance_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.count(F.lit(1)).alias("events"), F.sum("balance").alias("amount_total")],
         watermark="1 hour",
     )
-    runner.drain(agg, checkpoint=f"{work}/checkpoint", output_mode="append", fmt="parquet", path=f"{work}/out")
-    return spark.read.parquet(f"{work}/out")
+    changes = sinks.read_batches(spark, runner.run_to_folder(agg, work, output_mode="update"))
+    return sinks.latest_per_key(changes, ["window_start", "window_end", "balance_status"])
 
 
 def balance_observed_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -699,6 +809,28 @@ SELECT a.acnt_id_num,
 FROM a LEFT JOIN l ON a.acnt_id_num = l.acnt_id_num LEFT JOIN s ON a.acnt_id_num = s.acnt_id_num
 """
 
+_FEED_SQL = _duck_decode("(" + " UNION ALL ".join(f"SELECT * FROM {feed}" for feed in BALANCE_FEEDS) + ")")
+
+STREAM_RESTART_SQL = f"""
+WITH t AS ({WRITE_BACK_SQL.replace(DECODED_EVENTS_SQL, _FEED_SQL)}),
+n AS (SELECT acnt_id_num, count(*) AS messages FROM ({_FEED_SQL}) GROUP BY 1)
+SELECT COALESCE(t.acnt_id_num, n.acnt_id_num) AS acnt_id_num, COALESCE(n.messages, 0) AS archived_messages,
+       t.* EXCLUDE (acnt_id_num)
+FROM t FULL JOIN n ON t.acnt_id_num = n.acnt_id_num
+"""
+
+WATERMARK_DELAY_SQL = f"""
+WITH e AS (
+  SELECT event_time, max(event_time) OVER (
+    ORDER BY msg_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS newest
+  FROM ({DECODED_EVENTS_SQL}) WHERE event_time IS NOT NULL
+)
+SELECT d.s AS delay_seconds, count(event_time) AS messages,
+       count(*) FILTER (WHERE event_time < newest - to_seconds(d.s)) AS late_messages,
+       count(*) FILTER (WHERE event_time < newest - to_seconds(d.s)) / nullif(count(event_time), 0) AS late_share
+FROM (SELECT unnest([10, 30, 180, 3600, 86400]) AS s) d LEFT JOIN e ON true GROUP BY d.s
+"""
+
 DEDUPLICATED_EVENTS_SQL = f"""
 WITH d AS ({_duck_decode("balance_events", with_payload=True)}),
 r AS (SELECT *, row_number() OVER (PARTITION BY payload ORDER BY msg_time, msg_partition, msg_offset) AS rn FROM d)

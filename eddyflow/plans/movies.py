@@ -22,12 +22,16 @@ from eddyflow.functions import parsing as P
 from eddyflow.operators import joins
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
+from eddyflow.streaming.replay import replay
 
 # Text members of the rating body; the score is decoded separately as a JSON number.
 MOVIE_COLUMNS = ["name", "year", "director", "writer", "star"]
 JOINED_COLUMNS = ["name", "year", "director", "writer", "star", "sequence_number", "rating", "score"]
 PAIR_COLUMNS = ["movie_name", "year", "listed_at", "sequence_number", "score", "enqueued_time"]
 
+# Tasks that share the ratings of one title in a join of streams.
+TITLE_DEALS = 8
+
 LEFT_DELAY = "10 seconds"
 RIGHT_DELAY = "20 seconds"
 
@@ -105,13 +109,16 @@ def pg_rating_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie and rating streams joined by title, ratings of exactly 'PG'.
 
     Neither side has a watermark, so either side may arrive first and the
-    join state is unbounded by choice.
+    join state is unbounded by choice.  The ratings of a popular title are
+    dealt to several tasks, each of which gets the title's listings.
     """
     session.prepare(spark)
     work = session.work_dir(spark, "pg_rating_stream_join")
-    movies = stream_table(spark, data_dir, "movies").select("name", "year", "listed_at")
+    deals = F.sequence(F.lit(0), F.lit(TITLE_DEALS - 1))
+    movies = stream_table(spark, data_dir, "movies").select("name", "year", "listed_at", F.explode(deals).alias("deal"))
     ratings = decode_ratings(as_envelope(stream_table(spark, data_dir, "movie_ratings"))).where(F.col("rating") == "PG")
-    joined = movies.join(ratings, "name").select("name", "year", "listed_at", "sequence_number", "rating", "score")
+    ratings = ratings.withColumn("deal", F.pmod(F.hash("sequence_number"), F.lit(TITLE_DEALS)))
+    joined = movies.join(ratings, ["name", "deal"]).select("name", "year", "listed_at", "sequence_number", "rating", "score")
     return spark.read.parquet(runner.run_to_folder(joined, work))
 
 
@@ -156,20 +163,47 @@ def movie_rating_interval_semi_join(spark: SparkSession, data_dir: str) -> DataF
     return rating_interval_join(_movies(spark, data_dir), _ratings(spark, data_dir), "2 minutes", "left_semi")
 
 
+def interval_join_stream(movies: DataFrame, ratings: DataFrame, work: str, upper: str, how: str,
+                         mirrored: bool = False) -> DataFrame:
+    """:func:`rating_interval_join` of two stored tables, run as two watermarked streams.
+
+    The tables arrive in slices of event time, so no row is late, and a marker
+    at the end lets the newest rows without a partner out.
+    """
+    spark, marker = movies.sparkSession, f"end of input {work}"
+    inputs = {f"{work}/movies": (movies, "listed_at", "name"), f"{work}/ratings": (ratings, "enqueued_time", "name")}
+
+    def advance() -> None:
+        listed, rated = (spark.readStream.schema(df.schema).parquet(folder) for folder, (df, _, _) in inputs.items())
+        joined = rating_interval_join(listed, rated, upper, how, mirrored)
+        runner.drain(joined, checkpoint=f"{work}/checkpoint", fmt="parquet", path=f"{work}/out")
+
+    replay(inputs, advance, marker)
+    # Filtering the stream itself would take the markers away before they move the watermark.
+    return spark.read.parquet(f"{work}/out").where(~F.col("movie_name").eqNullSafe(marker))
+
+
+def movie_rating_interval_left_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its ratings within two minutes, or null-padded, from two live streams."""
+    work = session.work_dir(spark, "interval_left_join_stream")
+    listings = _movies(spark, data_dir).select("name", "year", "listed_at")
+    ratings = _ratings(spark, data_dir).select("name", "sequence_number", "score", "enqueued_time")
+    return interval_join_stream(listings, ratings, work, "2 minutes", "left")
+
+
 def memory_sink_versions(spark: SparkSession, data_dir: str, table_name: str = "rating_count_versions") -> DataFrame:
     """Every emitted version of each title's running rating count.
 
-    Update mode emits a title's count each time it changes; the memory sink
-    appends every emitted row, so earlier versions stay visible to SQL.
-    Ratings are read one file per trigger.  The memory sink lives in the
-    driver and suits small, interactive results only.
+    Update mode emits a title's count each time it changes, and every emitted
+    row stays in the in-memory table, so earlier versions are visible to SQL.
+    Ratings are read one file per trigger.
     """
     session.prepare(spark)
     work = session.work_dir(spark, "memory_sink_versions")
     ratings = decode_ratings(as_envelope(stream_table(spark, data_dir, "movie_ratings", 1)))
     counts = ratings.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("ratings"))
-    runner.drain(counts, checkpoint=f"{work}/checkpoint", output_mode="update", fmt="memory", query_name=table_name)
-    return spark.table(table_name)
+    versions = sinks.read_batches(spark, runner.run_to_folder(counts, work, output_mode="update"))
+    return sinks.in_memory_table(versions.drop("batch_id"), table_name)
 
 
 _DUCK_RATINGS = """

@@ -14,6 +14,7 @@ window.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,26 @@ def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("window_start", F.col("occurrences").desc(), "hashtag")
 
 
-def post_hashtag_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message per whitespace-delimited hashtag occurrence.
+def publish_hashtags(posts: DataFrame, sink, checkpoint: str) -> None:
+    """Publish each hashtag of a stream of posts, with the post's id as the key.
 
-    Publish with ``eddyflow.streaming.sinks.publish`` after adding
-    ``key``/``value`` columns (for example the post id and the hashtag).
+    ``sink`` makes a foreachBatch writer from a transform of the batch, such as
+    ``partial(sinks.topic_writer, servers, topic)``.
     """
-    posts = _posts(spark, data_dir).where(F.col("text").isNotNull())
-    return posts.select("post_id", F.explode(T.hashtags(T.whitespace_tokens(F.col("text")))).alias("hashtag"))
+    def messages(batch: DataFrame, batch_id: int) -> DataFrame:
+        tags = F.explode(T.hashtags(T.whitespace_tokens(F.col("text"))))
+        return batch.where("text IS NOT NULL").select(F.col("post_id").cast("string").alias("key"), tags.alias("value"))
+
+    runner.drain(posts, checkpoint=checkpoint, foreach_batch=sink(messages))
+
+
+def post_hashtag_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per whitespace-delimited hashtag occurrence, as published."""
+    session.prepare(spark)
+    work = session.work_dir(spark, "post_hashtag_messages")
+    sink = partial(sinks.batch_folder_writer, f"{work}/messages")
+    publish_hashtags(stream_table(spark, data_dir, "posts"), sink, f"{work}/checkpoint")
+    return sinks.read_batches(spark, f"{work}/messages").select(F.col("key").cast("bigint").alias("post_id"), F.col("value").alias("hashtag"))
 
 
 def tracked_posts(posts: DataFrame, language: str, keywords: Sequence[str]) -> DataFrame:

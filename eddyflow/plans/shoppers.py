@@ -136,9 +136,14 @@ def quarantine_rejected_lines(validated: DataFrame, path: str) -> None:
 
 
 def payment_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment line, typed, with its reject reason."""
+    """Every payment line, typed, with its reject reason.
+
+    Rejected lines are also written to a quarantine folder.
+    """
     session.prepare(spark)
-    return validate_payment_lines(read_table(spark, data_dir, "shopper_payments"))
+    validated = validate_payment_lines(read_table(spark, data_dir, "shopper_payments"))
+    quarantine_rejected_lines(validated, session.work_dir(spark, "rejected-payments"))
+    return validated
 
 
 _DUCK_AMOUNT = (

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import sys
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyflow import session
 from eddyflow.functions.scalars import fill_unknown, performance_score
 from eddyflow.operators.windows import stamp_processing_time
+from eddyflow.sources.file_drop import EXACT_CSV
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
 
@@ -53,9 +53,9 @@ def supercomputer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint=f"{work}/checkpoint",
         fmt="csv",
         path=f"{work}/csv",
-        options={"header": "false"},
+        options=EXACT_CSV,
     )
-    return spark.read.schema(SCORE_SCHEMA).csv(f"{work}/csv", header=False)
+    return spark.read.schema(SCORE_SCHEMA).options(**EXACT_CSV).csv(f"{work}/csv")
 
 
 def supercomputers_after_2017(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +95,12 @@ def count_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def japan_supercomputers(spark: SparkSession, data_dir: str, table_name: str = "japan_supercomputers") -> DataFrame:
-    """Japanese systems kept in an in-memory table named ``table_name``.
-
-    The memory sink keeps its rows in the driver; it is meant for small,
-    interactive results.  Use a file or table sink for anything large.
-    """
+    """Japanese systems in an in-memory table named ``table_name``."""
     work = session.work_dir(spark, "japan_supercomputers")
     rows = _stream(spark, data_dir).where(F.col("country") == "Japan").select(
         "rank", "name", "manufacturer", "year", "total_cores", "rmax", "source_file"
     )
-    runner.drain(rows, checkpoint=f"{work}/checkpoint", fmt="memory", query_name=table_name)
-    return spark.table(table_name)
+    return sinks.in_memory_table(spark.read.parquet(runner.run_to_folder(rows, work)), table_name)
 
 
 def maker_table_tail(spark: SparkSession, data_dir: str) -> DataFrame:

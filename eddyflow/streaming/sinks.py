@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,35 @@ def batch_folder_writer(
     return write
 
 
+def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback: compute each micro-batch once and hand it to several writers.
+
+    After a failure the whole batch comes again under the same id, so each
+    writer must stand a repeated batch, or its readers a repeated message.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for writer in writers:
+                writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def topic_writer(
+    servers: str, topic: str, transform: Callable[[DataFrame, int], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback: publish each batch's ``key`` and ``value`` at least once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(transform(batch, batch_id) if transform else batch, servers, topic)
+
+    return write
+
+
 def has_batches(spark: SparkSession, root: str) -> bool:
     """Whether anything was written under ``root``; a failing file system raises."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
@@ -76,6 +106,13 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_col: str = "ba
     return changes.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
 
 
+def in_memory_table(rows: DataFrame, name: str) -> DataFrame:
+    """Name a table for SQL and keep it in the executors' memory once it has been read."""
+    rows.createOrReplaceTempView(name)
+    rows.sparkSession.catalog.cacheTable(name)
+    return rows.sparkSession.table(name)
+
+
 def kafka_options(servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     opts = {"kafka.bootstrap.servers": servers, "topic": topic}
     opts.update(extra or {})
@@ -86,7 +123,7 @@ def publish(
     messages: DataFrame,
     servers: str,
     topic: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     extra: dict[str, str] | None = None,
 ):
     """Deliver ``key``/``value`` rows to a Kafka topic, at least once.
@@ -157,39 +194,37 @@ class RowFileWriter:
     at a time through ``render`` (a function of a Row returning a dict); a
     row whose rendering fails is reported in an error file and skipped, and
     the rest continue.  A retried epoch rewrites the same file names, so the
-    output holds each row once.  ``root`` must be a folder that executors
-    can write with ordinary file I/O (a shared mount).
+    output holds each row once.  ``root`` is a folder that all executors reach:
+    a shared mount, or a URI of a store that Arrow can open (HDFS, S3, GCS).
     """
 
     def __init__(self, root: str, render: Callable):
-        self.root = root.removeprefix("file:")
+        self.root = re.sub("^file:/*", "/", root)
         self.render = render
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
+        from pyarrow.fs import FileSystem
 
-        os.makedirs(self.root, exist_ok=True)
-        stem = f"{self.root}/part-e{epoch_id:06d}-p{partition_id:05d}"
-        self._out = open(f"{stem}.jsonl.inprogress", "w", encoding="utf-8")
-        self._err = open(f"{stem}.errors", "w", encoding="utf-8")
-        self._stem = stem
+        self._files, folder = FileSystem.from_uri(self.root)
+        self._files.create_dir(folder)
+        self._stem = f"{folder}/part-e{epoch_id:06d}-p{partition_id:05d}"
+        self._out = self._files.open_output_stream(f"{self._stem}.jsonl.inprogress")
+        self._err = self._files.open_output_stream(f"{self._stem}.errors")
         return True
 
     def process(self, row) -> None:
         try:
             line = json.dumps(self.render(row), ensure_ascii=False)
         except Exception as exc:  # a bad row is reported and skipped
-            self._err.write(json.dumps({"row": str(row), "error": repr(exc)}) + "\n")
+            self._err.write(json.dumps({"row": str(row), "error": repr(exc)}).encode() + b"\n")
             return
-        self._out.write(line + "\n")
+        self._out.write(line.encode("utf-8") + b"\n")
 
     def close(self, error) -> None:
-        import os
-
         self._out.close()
         self._err.close()
         if error is None:
-            os.replace(f"{self._stem}.jsonl.inprogress", f"{self._stem}.jsonl")
+            self._files.move(f"{self._stem}.jsonl.inprogress", f"{self._stem}.jsonl")
         else:
             log.error("row writer partition failed: %s", error)
 
