@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,12 @@ END_OF_DOCUMENT = 0
 STEP = 8
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, spaces.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: Unicode's white space, as in the pattern above; Python's own ``\s`` takes four more characters.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: tiktoken remembers each character of a run that has text after it, and panics at a million.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 
 
 def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
@@ -47,6 +53,21 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The ids of a text with white-space runs of any length.
+
+    A long run is encoded on its own.  That changes no id: a run is a piece by
+    itself, except for its last character, which belongs to the text after it.
+    """
+    ids, at = [], 0
+    for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding.encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_ids(docs: DataFrame, tokenizer_json: str, row) -> "callable":
     """A function for ``mapInArrow``: tokenizes ``text`` and hands (doc_id, ids) to ``row``.
 
@@ -64,7 +85,7 @@ def token_ids(docs: DataFrame, tokenizer_json: str, row) -> "callable":
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = (
-                    np.array([*encoding.encode_ordinary(t or ""), END_OF_DOCUMENT], "<u4")
+                    np.array([*encode(encoding, t or ""), END_OF_DOCUMENT], "<u4")
                     for t in part["text"].to_pylist()
                 )
                 yield row(part["doc_id"], ids)

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -194,6 +195,26 @@ def test_sequences_hold_all_tokens(spark, rows):
         assert not pieces or found == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def check_ids(spark, texts):
+    """The packed ids of texts are those of the tokenizers library as it comes."""
+    from tokenizers import Tokenizer
+
+    path = packing.default_tokenizer() if "TOKENIZER_DIR" in os.environ else pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(path)
+    rows = packing.pack_documents(table(spark, [(i, t, "en", "s0") for i, t in enumerate(texts)]), path).collect()
+    got = {(r.doc_id, r.start): r.ids_crc32 for r in rows}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for start in range(0, len(ids), 1024):
+            assert got.pop((i, start)) == zlib.crc32(ids[start : start + 1024].tobytes())
+    assert not got
+
+
+def test_white_space_of_any_length_is_tokenized(spark):
+    run = 1_200_000
+    check_ids(spark, ["a" + " " * run + "b", "a\n" + "\n\t " * (run // 3) + "7 b", "a" + "\u3000" * run, " " * run + "\n!"])
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     assert block_naming.deduplicate(docs).isEmpty()
