@@ -33,8 +33,8 @@ LONG_RUN = 100_000
 _LONG_RUNS = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 
 
-def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Read the tokens of a byte-level BPE file as bytes with their ids, special ones left out.
+def read_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Read the tokens of a byte-level BPE file as bytes with their ids, and its special tokens as text.
 
     Such files write each byte as a printable character: itself where it is
     printable, else the next free one from code point 256 on.
@@ -44,8 +44,8 @@ def read_ranks(tokenizer_json: str) -> dict[bytes, int]:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"] for t in data.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}
+    special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}, special
 
 
 def default_tokenizer() -> str:
@@ -54,33 +54,36 @@ def default_tokenizer() -> str:
 
 
 def encode(encoding, text: str) -> list[int]:
-    """The ids of a text with white-space runs of any length.
+    """The ids of a text with special tokens and white-space runs of any length.
 
     A long run is encoded on its own.  That changes no id: a run is a piece by
-    itself, except for its last character, which belongs to the text after it.
+    itself, except for its last character, which belongs to the text after it
+    unless that is a special token.
     """
-    ids, at = [], 0
+    ids, at, special = [], 0, tuple(encoding.special_tokens_set)
     for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
-        end = run.end() if run.end() == len(text) else run.end() - 1
-        ids += encoding.encode_ordinary(text[at : run.start()])
-        ids += encoding.encode_ordinary(text[run.start() : end])
+        whole = run.end() == len(text) or text.startswith(special, run.end())
+        end = run.end() if whole else run.end() - 1
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding.encode(text[run.start() : end], allowed_special="all")
         at = end
-    return ids + encoding.encode_ordinary(text[at:])
+    return ids + encoding.encode(text[at:], allowed_special="all")
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, row) -> "callable":
     """A function for ``mapInArrow``: tokenizes ``text`` and hands (doc_id, ids) to ``row``.
 
     The ids equal those of the tokenizers library for the same file; tiktoken
-    merges the same vocabulary several times faster.  Text that looks like a
-    special token is ordinary text.
+    merges the same vocabulary several times faster.  The text of a special token
+    gets that token's id.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_json))
+    tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_json))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, special = tokens.value
+        encoding = tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

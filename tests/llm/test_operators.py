@@ -184,7 +184,6 @@ def test_sequences_hold_all_tokens(spark, rows):
 
     path = packing.default_tokenizer() if "TOKENIZER_DIR" in os.environ else pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     docs = table(spark, rows)
     packed = packing.pack_documents(docs, path).checkpoint()
     written = {r.sequence_id: r.ids for r in packing.sequences(docs, packed, path).collect()}
@@ -215,6 +214,12 @@ def test_white_space_of_any_length_is_tokenized(spark):
     check_ids(spark, ["a" + " " * run + "b", "a\n" + "\n\t " * (run // 3) + "7 b", "a" + "\u3000" * run, " " * run + "\n!"])
 
 
+def test_special_tokens_in_a_text_get_their_id(spark):
+    end = "<|endoftext|>"
+    long_run = " " * packing.LONG_RUN
+    check_ids(spark, [f"a {end} b", end, f"{end}{end}\n\n{end}x", "<|endoftext", f"a{long_run}{end}{long_run}b", "<|im_end|>"])
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     assert block_naming.deduplicate(docs).isEmpty()
