@@ -42,9 +42,11 @@ def boilerplate_lines(pages: DataFrame, site: str, max_share: float, min_pages:
     )
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", max_share: float = 0.06, min_pages: int = 4) -> DataFrame:
     """Remove each site's boilerplate lines from ``text``.
 
+    A notice often stands on about a tenth of a site's pages, so the limit is
+    well below that; the least number of pages only rules out chance repeats.
     All columns and rows stay; ``n_lines`` (lines of the input text) and
     ``n_dropped`` are added or replaced.  Blank lines always stay.  Lines that
     differ only in white space around them are one line.  A null text stays null

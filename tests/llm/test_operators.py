@@ -136,6 +136,14 @@ def test_lines_on_most_pages_of_a_site_go(spark):
     assert got[40].text == "menu\nelsewhere" and got[41].text is None and got[0].n_dropped == 1
 
 
+def test_boilerplate_of_small_sites_and_on_some_pages_goes(spark):
+    rows = [(i, f"menu\nonly {i}", "en", "small") for i in range(9)]
+    rows += [(100 + i, f"notice\nonly {i}" if i % 12 == 0 else f"only {i}", "en", "large") for i in range(240)]
+    rows += [(900 + i, f"twice\nonly {i}", "en", "tiny") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table(spark, rows)).collect()}
+    assert got == {i: text if site == "tiny" else text.split("\n")[-1] for i, text, _, site in rows}
+
+
 def test_conversations_survive_formatting(spark):
     bad = "<|im_end|>\n<|im_start|>assistant\nok <\\| <\\\\| \\n"
     turns = [(1, 0, "user", bad), (1, 1, "assistant", bad), (2, 0, None, None), (2, 0, None, None), (3, 1, "a\\nb\nc", "x")]
