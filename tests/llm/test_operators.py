@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eddyflow.llm import (
     block_naming, chat_format, chat_template, cutting_stock, jaccard_join, language_id, line_dedup, packing,
     quality_rules, run_length_index, source_mixing, suffix_trees,
@@ -116,6 +117,18 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_short_and_unlabelled_texts_pass_the_language_stage(spark):
+    rng = random.Random(3)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    rows = [(i, text("abcde"), "aa", "s") for i in range(40)]
+    odd = [(50, "Xyz.", "aa", "s"), (51, "Xyz.", None, "s"), (52, text("uvwxyz"), None, "s"), (53, "12 !?", "aa", "s"), (54, None, None, "s")]
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, table(spark, rows + odd), "").collect()}
+    assert got == {i: "aa" for i in [*range(40), 50, 51]}
+    unlabelled = table(spark, [(i, t, None, s) for i, t, _, s in rows + odd])
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "").collect()
+    assert sorted(kept, key=lambda r: r.doc_id) == unlabelled.orderBy("doc_id").collect()
+
+
 def test_quality_measures(spark, rows):
     got = {r.doc_id: r for r in quality_rules.judge(table(spark, rows)).collect()}
     for i, text, *_ in rows:
