@@ -9,6 +9,8 @@ code generation: regular-expression guards plus ``try_cast``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -110,21 +112,39 @@ def utc_iso_text(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
-def with_json_object(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:
-    """Keep some columns and add ``_json``: the payload as a JSON object, else null.
+def with_json_members(
+    df: DataFrame, payload: str, keep: list[str], members: dict[str, str | Callable[[Column], Column]]
+) -> DataFrame:
+    """Keep some columns and add members of the JSON object in ``payload``.
+
+    ``is_parsed`` tells whether the payload is one JSON object and nothing else; all
+    members are null where it is not.  ``members`` gives each one's type, where
+    ``string`` takes any value as text, or a function of its variant, which keeps
+    every digit of a number and tells it from text.
 
-    The text is parsed inside brackets, as a list of one, because the parser
-    would ignore what follows a complete value.  The result passes through a
-    generator, which filters are not pushed below, so it is parsed once.
+    The payload is parsed inside brackets, as a list, because the parser would
+    ignore what follows a complete value.  The result passes through a generator,
+    which filters are not pushed below, so it is parsed once.
     """
     text = F.col(payload).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    listed = df.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(items.alias("_items")))))
-    alone = F.col("_text").rlike(r"^\s*\{") & F.try_variant_get("_items", "$[1]", "variant").isNull()
-    return listed.select(*keep, F.when(alone, F.try_variant_get("_items", "$[0]", "variant")).alias("_json"))
+    fields = ", ".join(f"`{name}`: {'variant' if callable(kind) else kind}" for name, kind in members.items())
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", strict)
+
+    def alone(found: Column) -> Column:
+        is_object = (F.size(found) == 1) & found[0].isNotNull()
+        values = {m: kind(found[0][m]) if callable(kind) else found[0][m] for m, kind in members.items()}
+        return F.struct(*[F.when(is_object, v).alias(m) for m, v in values.items()], is_object.alias("is_parsed"))
+
+    return df.select(*keep, F.inline(F.transform(F.array(listed), alone)))
+
+
+def exact_text(value: Column) -> Column:
+    """A variant as text; null for a number in exponent form."""
+    return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get(value, "$", "string"))
 
 
-def json_text(name: str) -> Column:
-    """A member of ``_json`` as text; null for a number in exponent form."""
-    value = F.try_variant_get("_json", f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) != "DOUBLE", F.try_variant_get("_json", f"$.{name}", "string"))
+def number_only(value: Column) -> Column:
+    """A variant as a 32-bit float if it is a number, else null."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "float"))

@@ -39,6 +39,11 @@ ACCOUNT_LAYOUT = ["acnt_id_num"] + ACCOUNT_FIELDS
 # Tables that hold one message feed, in the order of arrival.
 BALANCE_FEEDS = ["balance_feed_1", "balance_feed_2", "balance_feed_3", "balance_feed_4"]
 
+# Members of a balance message; the amount may be a bare number with more digits than a double holds.
+EVENT_MEMBERS = {
+    "ACNT_ID_NUM": "string", "BALANCE": P.exact_text, "BALANCE_STATUS": "string", "SEQ_NUM": "string", "TIMESTAMP": "string",
+}
+
 LEDGER_STATUS = "POSTED"
 SHADOW_STATUS = "SHADOW"
 
@@ -55,16 +60,14 @@ def decode_balance_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     plain decimal and gives null.  ``keep`` names extra input columns to carry.
     """
     carried = [*keep, "msg_partition", "msg_offset", "msg_time"]
-    parsed = P.with_json_object(raw, "msg_value", carried)
-
-    return parsed.select(
+    return P.with_json_members(raw, "msg_value", carried, EVENT_MEMBERS).select(
         *carried,
-        P.json_text("ACNT_ID_NUM").alias("acnt_id_num"),
-        P.plain_decimal(P.json_text("BALANCE")).alias("balance"),
-        P.json_text("BALANCE_STATUS").alias("balance_status"),
-        P.digits_number(P.json_text("SEQ_NUM")).alias("seq_num"),
-        P.iso_instant(P.json_text("TIMESTAMP")).alias("event_time"),
-        F.col("_json").isNotNull().alias("is_parsed"),
+        F.col("ACNT_ID_NUM").alias("acnt_id_num"),
+        P.plain_decimal("BALANCE").alias("balance"),
+        F.col("BALANCE_STATUS").alias("balance_status"),
+        P.digits_number("SEQ_NUM").alias("seq_num"),
+        P.iso_instant("TIMESTAMP").alias("event_time"),
+        "is_parsed",
     )
 
 

@@ -24,7 +24,6 @@ from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
 from eddyflow.streaming.replay import replay
 
-# Text members of the rating body; the score is decoded separately as a JSON number.
 MOVIE_COLUMNS = ["name", "year", "director", "writer", "star"]
 JOINED_COLUMNS = ["name", "year", "director", "writer", "star", "sequence_number", "rating", "score"]
 PAIR_COLUMNS = ["movie_name", "year", "listed_at", "sequence_number", "score", "enqueued_time"]
@@ -48,15 +47,9 @@ def decode_ratings(envelope: DataFrame) -> DataFrame:
     The score must be a JSON number (a quoted score is null) and is rounded
     to a 32-bit float.
     """
-    parsed = P.with_json_object(envelope, "value", ["sequence_number", "enqueued_time"])
-    kind = F.schema_of_variant(F.try_variant_get("_json", "$.score", "variant"))
-    return parsed.select(
-        "sequence_number",
-        "enqueued_time",
-        F.try_variant_get("_json", "$.name", "string").alias("name"),
-        F.try_variant_get("_json", "$.rating", "string").alias("rating"),
-        F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get("_json", "$.score", "float")).alias("score"),
-    )
+    carried = ["sequence_number", "enqueued_time"]
+    members = {"name": "string", "rating": "string", "score": P.number_only}
+    return P.with_json_members(envelope, "value", carried, members).drop("is_parsed")
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
