@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from eddyflow import session
 from eddyflow.functions import parsing as P
-from eddyflow.functions.aggregates import exact_mean
+from eddyflow.functions.aggregates import exact_mean, row_contents
 from eddyflow.operators import joins, ranking, windows
 from eddyflow.sources.tables import read_table, stream_table, table_path
 from eddyflow.streaming import runner, sinks
@@ -348,11 +348,6 @@ def archive_and_write_back(
     return archive, spark.read.parquet(f"{work}/accounts")
 
 
-def _contents(df: DataFrame) -> tuple:
-    """Row count and sum of row hashes: equal for equal rows in any order."""
-    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
-
-
 def balance_stream_restart(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
     """Accounts and archived messages of a feed whose job was stopped and resumed.
 
@@ -364,7 +359,7 @@ def balance_stream_restart(spark: SparkSession, data_dir: str, stop_after: int =
         for stop in (stop_after, None)
     )
     for name, one, other in zip(("archive", "account table"), resumed, whole):
-        if _contents(one) != _contents(other):
+        if row_contents(one) != row_contents(other):
             raise RuntimeError(f"the {name} of the resumed run differs from that of the uninterrupted run")
     archive, accounts = resumed
     archived = archive.groupBy("acnt_id_num").agg(F.count(F.lit(1)).alias("archived_messages"))
@@ -378,7 +373,8 @@ def late_messages(events: DataFrame, delays: list[int]) -> DataFrame:
 
     An event is late if it is older than the newest event time among all earlier
     messages, less the delay.  Messages are put in order within each minute of
-    broker time, and only one row a minute carries the newest time onwards.
+    broker time, and only one row a minute carries the newest time onwards.  One
+    without a broker time counts as a message that is not late.
     """
     counted = (
         events.where("event_time IS NOT NULL")
@@ -386,12 +382,12 @@ def late_messages(events: DataFrame, delays: list[int]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n")).withColumn("minute", F.floor(F.col("arrived") / 60_000_000))
     )
     by_minute = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    before = counted.groupBy("minute").agg(F.max("happened").alias("top")).select(
+    before = counted.where("minute IS NOT NULL").groupBy("minute").agg(F.max("happened").alias("top")).select(
         "minute", F.max("top").over(by_minute).alias("before")
     )
     in_minute = Window.partitionBy("minute").orderBy("arrived").rangeBetween(Window.unboundedPreceding, -1)
     lag = F.greatest("before", F.max("happened").over(in_minute)) - F.col("happened")
-    judged = counted.join(before, "minute").select("n", lag.alias("lag"))
+    judged = counted.join(before, "minute", "left").select("n", F.when(F.col("arrived").isNotNull(), lag).alias("lag"))
     counts = judged.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("messages"), F.array(*[
         F.struct(F.lit(d).cast("bigint").alias("delay_seconds"),
                  F.coalesce(F.sum(F.when(F.col("lag") > d * 1_000_000, F.col("n"))), F.lit(0)).alias("late_messages"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eddyflow import session
 from eddyflow.functions import parsing as P
+from eddyflow.functions.aggregates import row_contents
 from eddyflow.operators import joins
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
@@ -161,10 +162,18 @@ def interval_join_stream(movies: DataFrame, ratings: DataFrame, work: str, upper
     """:func:`rating_interval_join` of two stored tables, run as two watermarked streams.
 
     The tables arrive in slices of event time, so no row is late, and a marker
-    at the end lets the newest rows without a partner out.
+    at the end lets the newest rows without a partner out.  Rows without an event
+    time have no partner and would wait for ever, so they pass by the streams.
     """
     spark, marker = movies.sparkSession, f"end of input {work}"
-    inputs = {f"{work}/movies": (movies, "listed_at", "name"), f"{work}/ratings": (ratings, "enqueued_time", "name")}
+    inputs = {
+        f"{work}/movies": (movies.where("listed_at IS NOT NULL"), "listed_at", "name"),
+        f"{work}/ratings": (ratings.where("enqueued_time IS NOT NULL"), "enqueued_time", "name"),
+    }
+    untimed = rating_interval_join(
+        movies if mirrored else movies.where("listed_at IS NULL"),
+        ratings.where("enqueued_time IS NULL") if mirrored else ratings, upper, how, mirrored,
+    )
 
     def advance() -> None:
         listed, rated = (spark.readStream.schema(df.schema).parquet(folder) for folder, (df, _, _) in inputs.items())
@@ -173,15 +182,36 @@ def interval_join_stream(movies: DataFrame, ratings: DataFrame, work: str, upper
 
     replay(inputs, advance, marker)
     # Filtering the stream itself would take the markers away before they move the watermark.
-    return spark.read.parquet(f"{work}/out").where(~F.col("movie_name").eqNullSafe(marker))
+    joined = spark.read.parquet(f"{work}/out").where(~F.col("movie_name").eqNullSafe(marker))
+    return joined.unionByName(untimed) if how == "left" else joined
 
 
-def movie_rating_interval_left_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing with its ratings within two minutes, or null-padded, from two live streams."""
-    work = session.work_dir(spark, "interval_left_join_stream")
+def _streamed_outer_join(spark: SparkSession, data_dir: str, mirrored: bool) -> DataFrame:
+    """The outer interval join of both tables as streams.
+
+    It is an error if its null-padded rows, which wait for the watermark, are not
+    those of the stored tables' join.
+    """
     listings = _movies(spark, data_dir).select("name", "year", "listed_at")
     ratings = _ratings(spark, data_dir).select("name", "sequence_number", "score", "enqueued_time")
-    return interval_join_stream(listings, ratings, work, "2 minutes", "left")
+    streamed = interval_join_stream(
+        listings, ratings, session.work_dir(spark, "interval_outer_join"), "2 minutes", "left", mirrored
+    )
+    stored = rating_interval_join(listings, ratings, "2 minutes", "left", mirrored)
+    alone = "listed_at IS NULL" if mirrored else "enqueued_time IS NULL"
+    if row_contents(streamed.where(alone)) != row_contents(stored.where(alone)):
+        raise RuntimeError("the null-padded rows of the joined streams differ from those of the joined tables")
+    return streamed
+
+
+def movie_rating_interval_left_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its ratings within two minutes, or null-padded, from two live streams."""
+    return _streamed_outer_join(spark, data_dir, mirrored=False)
+
+
+def movie_rating_interval_right_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the listings of the two minutes after it, or null-padded, from two live streams."""
+    return _streamed_outer_join(spark, data_dir, mirrored=True)
 
 
 def memory_sink_versions(spark: SparkSession, data_dir: str, table_name: str = "rating_count_versions") -> DataFrame:

@@ -148,12 +148,8 @@ def sentiment_grade_count(spark: SparkSession, data_dir: str, lexicon: Mapping[s
     work = session.work_dir(spark, "sentiment_grade_count")
     scored_dir = f"{work}/scores"
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        post_scores(batch, lex).write.mode("overwrite").parquet(f"{scored_dir}/batch_id={batch_id}")
-
-    runner.drain(stream_table(spark, data_dir, "posts"), checkpoint=f"{work}/score-checkpoint", foreach_batch=score_batch)
+    score = sinks.batch_folder_writer(scored_dir, lambda batch, _: post_scores(batch, lex))
+    runner.drain(stream_table(spark, data_dir, "posts"), checkpoint=f"{work}/score-checkpoint", foreach_batch=score)
     scores = spark.readStream.schema("post_id BIGINT, score BIGINT, batch_id INT").parquet(scored_dir)
     counts = (
         scores.dropDuplicates(["post_id"])

@@ -112,7 +112,7 @@ def validate_payment_lines(payments: DataFrame) -> DataFrame:
     cid = F.when(F.trim("customer_id").rlike(P.DIGITS), F.col("customer_id"))
     amt = P.plain_decimal("transaction_amount")
     rating_num = P.digits_number("transaction_rating", type_name="decimal(38,0)").cast("double")
-    rating = F.when(rating_num.between(1, 5), rating_num)
+    rating = F.when(rating_num.between(1, 5), rating_num).cast("int")
     reason = (
         F.when(F.col("customer_id") == HEADER_CUSTOMER_ID, F.lit("header"))
         .when(cid.isNull(), F.lit("bad_customer"))

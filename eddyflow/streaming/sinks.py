@@ -145,21 +145,21 @@ def jdbc_batch_writer(
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     properties: dict[str, str] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback appending each non-empty batch to a database table.
+    """foreachBatch callback appending each batch to a database table.
 
     Rows carry their ``batch_id``.  Before appending, rows already written
     for the same batch id (by an attempt that failed part-way) are deleted
     through the reader's ``sessionInitStatement``, so a replayed batch never
-    duplicates rows.  The table is created on first use.
+    duplicates rows.  The table is created on first use, also by an empty batch.
     """
     props = dict(properties or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         out = (transform(batch, batch_id) if transform else batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.limit(0).write.mode("append").options(**props).jdbc(url, table)
+        if batch.isEmpty():
+            return
         (
             spark.read.format("jdbc")
             .options(**props)
