@@ -56,6 +56,19 @@ def sliding_window(df, time_col, size, slide, keys, measures, watermark=None):
     return windowed_aggregate(df, time_col, size, keys, measures, slide=slide, watermark=watermark)
 
 
+def first_deliveries(df: DataFrame, keys: Sequence[str], time_col: str, delay: str) -> DataFrame:
+    """Keep one row per key; the others are copies that were delivered again.
+
+    On a stream a key is remembered until the watermark, ``delay`` behind the newest
+    ``time_col``, has passed its time by another ``delay``, so the state stays bounded
+    and outlives a restart.  A copy that comes later than that counts as new, unless
+    a later step drops it as late.
+    """
+    if not df.isStreaming:
+        return df.dropDuplicates([*keys])
+    return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([*keys])
+
+
 def stamp_processing_time(df: DataFrame, name: str = "processing_time", clock: Column | None = None) -> DataFrame:
     """Add the micro-batch's wall-clock time (constant within a batch).
 

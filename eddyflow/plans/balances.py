@@ -21,6 +21,7 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -95,11 +96,11 @@ def parse_account_state(accounts: DataFrame, with_validation: bool = False) -> D
 # Applying events
 # --------------------------------------------------------------------------
 
-def apply_balance_events(events: DataFrame, state: DataFrame) -> DataFrame:
+def apply_balance_events(events: DataFrame, state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each event applied alone to the stored state (no sequence comparison).
 
     ``state`` is the typed account table; events may be a stream (a
-    stream-static left join).
+    stream-static left join).  ``keep`` names event columns to carry along.
     """
     joined = joins.lookup_join(events, state, "acnt_id_num", "left", flag="is_matched")
     posted = F.col("balance_status") == LEDGER_STATUS
@@ -113,6 +114,7 @@ def apply_balance_events(events: DataFrame, state: DataFrame) -> DataFrame:
         "msg_offset",
         "acnt_id_num",
         "balance_status",
+        *keep,
         slot(posted, "balance", "ldgr_bal_amt", "ldgr_bal_amt_new"),
         slot(posted, "seq_num", "ldgr_bal_seq", "ldgr_bal_seq_new"),
         slot(posted, "event_time", "ldgr_bal_dttm", "ldgr_bal_dttm_new"),
@@ -299,6 +301,56 @@ def balance_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{work}/dead-letters").drop("batch_id")
 
 
+DELIVERED_EVENT = ["msg_partition", "msg_offset", "acnt_id_num", "balance_status", "balance", "seq_num", "event_time"]
+APPLIED_SLOTS = [c for c in APPLIED_TO_ACCOUNT_LAYOUT.values() if c != "acnt_id_num"]
+
+
+def account_deliveries(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Events of known accounts with the slots that each would leave; batch or streaming."""
+    applied = apply_balance_events(events, state, keep=("balance", "seq_num", "event_time")).where("is_matched")
+    return applied.select(*DELIVERED_EVENT, *APPLIED_SLOTS)
+
+
+def dead_deliveries(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Events whose account is null or unknown; batch or streaming."""
+    return joins.unmatched(events, state, "acnt_id_num").select(*DELIVERED_EVENT)
+
+
+def deliver_to_two_folders(events: DataFrame, state: DataFrame, work: str) -> None:
+    """Write known accounts and dead letters by two queries that run at once.
+
+    Each has its own progress under ``work``.  If one fails, the other is stopped and
+    the error raised; another call goes on where each of them was.
+    """
+    parts = {"account": account_deliveries(events, state), "dead_letter": dead_deliveries(events, state)}
+    runner.run_together(*[
+        partial(runner.start, rows, checkpoint=f"{work}/{name}-checkpoint", fmt="parquet", path=f"{work}/{name}", query_name=name)
+        for name, rows in parts.items()
+    ])
+
+
+def balance_two_sink_delivery(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+    """What a feed left in its account and dead-letter sinks, stopped after some tables and resumed.
+
+    It is an error if a sink differs from the same step over the whole feed at once.
+    """
+    session.prepare(spark)
+    work, state = session.work_dir(spark, "two_sinks"), _state(spark, data_dir)
+    layout = read_table(spark, data_dir, BALANCE_FEEDS[0]).schema
+    for end in (stop_after, len(BALANCE_FEEDS)):
+        raw = spark.readStream.schema(layout).parquet(table_path(data_dir, f"{{{','.join(BALANCE_FEEDS[:end])}}}"))
+        deliver_to_two_folders(decode_balance_events(raw), state, work)
+    whole = decode_balance_events(spark.read.schema(layout).parquet(*[table_path(data_dir, f) for f in BALANCE_FEEDS]))
+    sinks_read = []
+    for name, expected in (("account", account_deliveries(whole, state)), ("dead_letter", dead_deliveries(whole, state))):
+        delivered = spark.read.parquet(f"{work}/{name}")
+        if row_contents(delivered) != row_contents(expected):
+            raise RuntimeError(f"the {name} sink differs from the result of the whole feed")
+        sinks_read.append(delivered.select(F.lit(name).alias("sink"), "*"))
+    ordered = ["sink", *DELIVERED_EVENT, *[f"{p}_bal_{c}_new" for p in ("ldgr", "shdw") for c in ("amt", "seq", "dttm")]]
+    return sinks_read[0].unionByName(sinks_read[1], allowMissingColumns=True).select(*ordered)
+
+
 def account_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed account export with a validity flag and the failing fields.
 
@@ -368,6 +420,59 @@ def balance_stream_restart(spark: SparkSession, data_dir: str, stop_after: int =
     )
 
 
+def next_account_version(before: DataFrame, events: DataFrame, root: str, number: int) -> DataFrame:
+    """Write version ``number`` of the account table and the changes that led to it.
+
+    ``before`` is the version that the events apply to; it stays as it is.  Returns
+    one row for each slot that took a new event, with its values before and after.
+    """
+    spark, keys = before.sparkSession, ["acnt_id_num"]
+    write_back_balances(before, newest_events(events)).write.mode("overwrite").parquet(f"{root}/accounts/version={number}")
+    after = spark.read.parquet(f"{root}/accounts/version={number}")
+    both = before.select(*keys, F.struct(*ACCOUNT_FIELDS).alias("old")).join(
+        after.select(*keys, F.struct(*ACCOUNT_FIELDS).alias("new")), keys
+    )
+    names = {"amount": "amt", "seq": "seq", "time": "dttm"}
+    slots = F.array(*[
+        F.struct(F.lit(slot).alias("slot"), *[
+            F.col(f"{side}.{prefix}_bal_{field}").alias(f"{name}_{when}")
+            for side, when in (("old", "before"), ("new", "after")) for name, field in names.items()
+        ])
+        for slot, prefix in (("ledger", "ldgr"), ("shadow", "shdw"))
+    ])
+    # A slot takes an event only for a greater sequence, so one that took any has another sequence.
+    changes = both.select(*keys, F.inline(slots)).where(~F.col("seq_before").eqNullSafe(F.col("seq_after")))
+    changes.write.mode("overwrite").parquet(f"{root}/changes/delivery={number}")
+    return changes
+
+
+def apply_deliveries(
+    notices: DataFrame, accounts: DataFrame, root: str, every: str = "5 seconds", tell: Callable[[int], None] | None = None
+) -> DataFrame:
+    """Apply deliveries of balance messages as they are announced, until none is left.
+
+    ``notices`` is a stream of ``delivery`` (1, 2, ...) and ``path``, the folder of its
+    messages; one that arrives while the job runs is picked up too.  Each delivery
+    makes a new version of ``accounts`` (typed; version 0) under ``root`` from the version
+    before it, so one that is processed again gives the same.  ``tell`` is called
+    with its number once its changes can be read.  Returns all changes.
+    """
+    spark = accounts.sparkSession
+    if not sinks.has_batches(spark, f"{root}/accounts/version=0/_SUCCESS"):
+        accounts.write.mode("overwrite").parquet(f"{root}/accounts/version=0")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        for notice in batch.orderBy("delivery").collect():  # one small row a delivery
+            before = spark.read.parquet(f"{root}/accounts/version={notice.delivery - 1}")
+            next_account_version(before, decode_balance_events(spark.read.parquet(notice.path)), root, notice.delivery)
+            if tell:
+                tell(notice.delivery)
+
+    runner.run_until_caught_up(notices, every, checkpoint=f"{root}/checkpoint", foreach_batch=apply)
+    slot = [f"{name}_{when}" for when in ("before", "after") for name in ("amount", "seq", "time")]
+    return spark.read.parquet(f"{root}/changes").select("delivery", "acnt_id_num", "slot", *slot)
+
+
 def late_messages(events: DataFrame, delays: list[int]) -> DataFrame:
     """How many events each watermark delay, in seconds, would drop.
 
@@ -561,8 +666,15 @@ def balance_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     micro-batch, so a folder of many files replays as many batches.
     """
     session.prepare(spark)
-    work = session.work_dir(spark, "balance_late_windows")
     events = decode_balance_events(stream_table(spark, data_dir, "balance_events", max_files_per_trigger=2))
+    return late_windows(events, session.work_dir(spark, "balance_late_windows"))[0]
+
+
+def late_windows(events: DataFrame, work: str) -> tuple[DataFrame, int]:
+    """The windows of :func:`balance_late_windows`, and how many entries came too late for them.
+
+    The entries are counted as :func:`eddyflow.streaming.runner.dropped_as_late` says.
+    """
     agg = windows.tumbling_window(
         events.where(F.col("event_time").isNotNull()),
         "event_time",
@@ -571,8 +683,10 @@ def balance_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.count(F.lit(1)).alias("events"), F.sum("balance").alias("amount_total")],
         watermark="1 hour",
     )
-    changes = sinks.read_batches(spark, runner.run_to_folder(agg, work, output_mode="update"))
-    return sinks.latest_per_key(changes, ["window_start", "window_end", "balance_status"])
+    write = sinks.batch_folder_writer(f"{work}/out")
+    query = runner.drain(agg, checkpoint=f"{work}/checkpoint", output_mode="update", foreach_batch=write)
+    changes = sinks.read_batches(events.sparkSession, f"{work}/out")
+    return sinks.latest_per_key(changes, ["window_start", "window_end", "balance_status"]), runner.dropped_as_late(query)
 
 
 def balance_observed_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -885,6 +999,19 @@ WITH e AS ({DECODED_EVENTS_SQL})
 SELECT acnt_id_num, balance, seq_num FROM e WHERE balance_status = 'POSTED'
 """
 
+TWO_SINK_SQL = f"""
+WITH e AS ({_FEED_SQL}), a AS ({ACCOUNT_STATE_SQL})
+SELECT CASE WHEN a.acnt_id_num IS NULL THEN 'dead_letter' ELSE 'account' END AS sink,
+  e.msg_partition, e.msg_offset, e.acnt_id_num, e.balance_status, e.balance, e.seq_num, e.event_time,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'POSTED' THEN e.balance ELSE a.ldgr_bal_amt END AS ldgr_bal_amt_new,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'POSTED' THEN e.seq_num ELSE a.ldgr_bal_seq END AS ldgr_bal_seq_new,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'POSTED' THEN e.event_time ELSE a.ldgr_bal_dttm END AS ldgr_bal_dttm_new,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'SHADOW' THEN e.balance ELSE a.shdw_bal_amt END AS shdw_bal_amt_new,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'SHADOW' THEN e.seq_num ELSE a.shdw_bal_seq END AS shdw_bal_seq_new,
+  CASE WHEN a.acnt_id_num IS NOT NULL AND e.balance_status = 'SHADOW' THEN e.event_time ELSE a.shdw_bal_dttm END AS shdw_bal_dttm_new
+FROM e LEFT JOIN a ON e.acnt_id_num = a.acnt_id_num
+"""
+
 ACCOUNT_RECOVERY_SQL = f"""
 WITH e AS ({DECODED_EVENTS_SQL}),
 lost AS (SELECT * FROM e WHERE acnt_id_num NOT IN (SELECT acnt_id_num FROM accounts WHERE acnt_id_num IS NOT NULL)),

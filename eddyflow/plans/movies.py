@@ -14,12 +14,19 @@ condition; a title has few listings, so no pair explosion occurs.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyflow import session
 from eddyflow.functions import parsing as P
 from eddyflow.functions.aggregates import row_contents
+from eddyflow.functions.callers import column_function
 from eddyflow.operators import joins
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
@@ -214,6 +221,57 @@ def movie_rating_interval_right_join_stream(spark: SparkSession, data_dir: str)
     return _streamed_outer_join(spark, data_dir, mirrored=True)
 
 
+def merge_channels(channels: list[DataFrame], table: str, checkpoint: str) -> DataFrame:
+    """Decode rating messages from several streams into one table, each message once.
+
+    Messages with equal ``sequence_number`` are copies.  Copies may come over any
+    channel, at any time, and again after a restart.
+    """
+    decoded = reduce(DataFrame.unionByName, [decode_ratings(channel) for channel in channels])
+    runner.drain(decoded, checkpoint=checkpoint, foreach_batch=sinks.unseen_rows_writer(table, "sequence_number", checkpoint))
+    return decoded.sparkSession.read.parquet(table).drop("part")
+
+
+_BLANKS = re.compile(r"[ \t\n\r\v\f]+")
+
+
+def match_form(title: str) -> str:
+    """A title without differences of compatibility forms, case and white space."""
+    return _BLANKS.sub(" ", unicodedata.normalize("NFKC", title).casefold()).strip(" ")
+
+
+def repair_titles(ratings: DataFrame, movies: DataFrame, form: Callable[[str], str] = match_form) -> tuple[DataFrame, DataFrame]:
+    """Find the movie meant by each rated title that no movie bears exactly.
+
+    Titles are compared by ``form``, which is called once for each different title.
+    Returns the unknown titles with their number of ratings, how many movie titles
+    have the same form, and that title if there is one; and the titles on which
+    ``form`` failed, with the error.  Those match nothing.
+    """
+    formed = column_function(form)
+    titles = movies.where("name IS NOT NULL").select("name").distinct()
+    rated = ratings.where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("ratings"))
+    unknown = rated.join(titles, "name", "left_anti").withColumn("form", formed("name"))
+    known = titles.withColumn("form", formed("name"))
+    named = known.where("form.value IS NOT NULL").groupBy(F.col("form.value").alias("same")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("name").alias("movie_name")
+    )
+    repaired = unknown.join(named, F.col("form.value") == F.col("same"), "left").select(
+        F.col("name").alias("rated_name"), "ratings", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("movie_name")).alias("movie_name"),
+    )
+    failed = unknown.select("name", "form").union(known).where("form.error IS NOT NULL").select("name", "form.error")
+    return repaired, failed
+
+
+def rating_title_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated titles that no movie bears, with the movie meant; failures go to a folder of their own."""
+    sinks.ship_by_value(sys.modules[__name__])
+    repaired, failed = repair_titles(_ratings(spark, data_dir), _movies(spark, data_dir))
+    failed.write.parquet(session.work_dir(spark, "titles-without-a-form"))
+    return repaired
+
+
 def memory_sink_versions(spark: SparkSession, data_dir: str, table_name: str = "rating_count_versions") -> DataFrame:
     """Every emitted version of each title's running rating count.
 

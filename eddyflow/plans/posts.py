@@ -24,6 +24,7 @@ from eddyflow.functions import text as T
 from eddyflow.operators import ranking, windows
 from eddyflow.sources.tables import read_table, stream_table
 from eddyflow.streaming import runner, sinks
+from eddyflow.streaming.replay import replay
 
 # Word valences for sentiment scoring (a caller's parameter; this is the default).
 DEFAULT_LEXICON = {
@@ -159,6 +160,46 @@ def sentiment_grade_count(spark: SparkSession, data_dir: str, lexicon: Mapping[s
     return sinks.latest_batch(spark, runner.run_to_folder(counts, f"{work}/count", output_mode="complete"))
 
 
+MOOD_WINDOW_DAYS = 5
+#: How long after a post another copy of it, or an older post, may arrive.
+MOOD_DELAY_DAYS = 1
+_DAY = 86_400_000_000  # microseconds
+
+
+def hashtag_moods(posts: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:
+    """Posts and mean sentiment per hashtag over five-day windows that start every day.
+
+    On a stream in append mode each window comes out once, when the watermark has
+    passed its end.  A post delivered again counts once, and so does a hashtag
+    that a post repeats.
+    """
+    tags = F.array_distinct(T.hashtags(T.whitespace_tokens(F.coalesce("text", F.lit("")))))
+    score = T.lexicon_score(T.whitespace_tokens(F.lower(F.coalesce("text", F.lit("")))), lexicon)
+    tagged = windows.first_deliveries(posts, ["post_id"], "created_at", f"{MOOD_DELAY_DAYS} days").select(
+        "created_at", score.alias("score"), F.explode(tags).alias("hashtag")
+    )
+    measures = [F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score")]
+    return windows.sliding_window(tagged, "created_at", f"{MOOD_WINDOW_DAYS} days", "1 day", ["hashtag"], measures)
+
+
+def hashtag_mood_trend(spark: SparkSession, data_dir: str, lexicon: Mapping[str, int] | None = None) -> DataFrame:
+    """The mood under each hashtag from day to day, each window published once it is complete.
+
+    The stored posts arrive in the order of their times, so none is late, and the
+    stream ends with an empty post that lets the last windows out.
+    """
+    session.prepare(spark)
+    work, posts = session.work_dir(spark, "hashtag_mood_trend"), read_table(spark, data_dir, "posts")
+
+    def advance() -> None:
+        arrived = spark.readStream.schema(posts.schema).parquet(f"{work}/posts")
+        runner.run_to_folder(hashtag_moods(arrived, lexicon or DEFAULT_LEXICON), work)
+
+    gap = (MOOD_WINDOW_DAYS + MOOD_DELAY_DAYS + 1) * _DAY
+    replay({f"{work}/posts": (posts, "created_at", "post_id")}, advance, marker=None, gap=gap)
+    return spark.read.parquet(f"{work}/out")
+
+
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS occurrences FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts WHERE text IS NOT NULL)
 GROUP BY word
@@ -205,3 +246,15 @@ GRADE_COUNT_SQL = f"""
 SELECT CASE WHEN score < 0 THEN 'NEGATIVE' WHEN score = 0 THEN 'NEUTRAL' ELSE 'POSITIVE' END AS grade, count(*) AS posts
 FROM ({SENTIMENT_SCORE_SQL}) GROUP BY 1
 """
+
+MOOD_TREND_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT post_id, created_at, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\x0B\\f]+')) AS hashtag FROM posts
+), s AS (
+  SELECT t.*, score, epoch_us(created_at) // 86400000000 - k AS day FROM t JOIN ({SENTIMENT_SCORE_SQL}) USING (post_id), range(5) r(k)
+  WHERE starts_with(hashtag, '#')
+)
+SELECT to_timestamp(day * 86400) AS window_start, to_timestamp((day + 5) * 86400) AS window_end, hashtag,
+       count(*) AS posts, avg(score) AS mean_score
+FROM s GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 MARKER_GAP = 86_400_000_000
 
 
-def _marker(df: DataFrame, time: str, key: str, name: str, at: int) -> DataFrame:
+def _marker(df: DataFrame, time: str, key: str, name: str | None, at: int) -> DataFrame:
     """One row of the layout of ``df`` with only its time and key filled."""
     given = {time: F.timestamp_micros(F.lit(at)), key: F.lit(name)}
     return df.sparkSession.range(1).select(
@@ -25,14 +25,19 @@ def _marker(df: DataFrame, time: str, key: str, name: str, at: int) -> DataFrame
     )
 
 
-def replay(inputs: dict[str, tuple[DataFrame, str, str]], advance: Callable[[], None], marker: str, slices: int = 3) -> None:
+def replay(
+    inputs: dict[str, tuple[DataFrame, str, str]], advance: Callable[[], None], marker: str | None,
+    slices: int = 3, gap: int = MARKER_GAP,
+) -> None:
     """Append the inputs to their folders slice by slice, calling ``advance`` after each.
 
     ``inputs`` maps a folder to a table, its event-time column and its key
     column.  ``advance`` runs the job over what is new, from its checkpoint.
     Rows that come from the markers have ``marker`` as their key; the reader of
     the results leaves them out.  Rows without an event time go with the first
-    slice.  Empty tables give empty folders and the markers.
+    slice.  Empty tables give empty folders and the markers.  The markers lie ``gap``
+    microseconds after the last row; a window still open then needs a gap longer
+    than the window and the watermark's delay.
     """
     ends = [df.agg(F.min(F.unix_micros(t)), F.max(F.unix_micros(t))).first() for df, t, _ in inputs.values()]
     low, high = min((e[0] for e in ends if e[0] is not None), default=0), max((e[1] or 0 for e in ends), default=0)
@@ -48,5 +53,5 @@ def replay(inputs: dict[str, tuple[DataFrame, str, str]], advance: Callable[[],
             part.write.mode("append").parquet(folder)
         advance()
     for folder, (df, time, key) in inputs.items():
-        _marker(df, time, key, marker, high + MARKER_GAP).write.mode("append").parquet(folder)
+        _marker(df, time, key, marker, high + gap).write.mode("append").parquet(folder)
     advance()

@@ -63,6 +63,52 @@ def drain(stream: DataFrame, **kwargs) -> StreamingQuery:
     return query
 
 
+def run_together(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start several queries and wait until all have read their input.
+
+    If one fails, the others are stopped and its error is raised.  Each has a
+    checkpoint of its own, so a later call completes them all.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        for begin in starts:
+            queries.append(begin())
+        while any(q.isActive for q in queries):
+            for query in queries:
+                query.awaitTermination(1)  # raises the query's error
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    return queries
+
+
+def run_until_caught_up(stream: DataFrame, every: str, **kwargs) -> StreamingQuery:
+    """Run a query at an interval and stop it when no input is left.
+
+    Unlike :func:`drain` it also reads what arrives while it runs.
+    """
+    query = start(stream, processing_time=every, **kwargs)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many entries the last run of a query dropped because they came after the watermark.
+
+    Spark counts them after each task has grouped its rows, so late rows of one
+    window and key may count as one.  Only the batches whose progress Spark keeps
+    (``spark.sql.streaming.numRecentProgressUpdates``) are counted.
+    """
+    return sum(
+        operator.numRowsDroppedByWatermark for progress in query.recentProgress for operator in progress.stateOperators
+    )
+
+
 def run_to_folder(stream: DataFrame, work: str, output_mode: str = "append") -> str:
     """Drain a stream into ``<work>/out`` and return the folder to read.
 

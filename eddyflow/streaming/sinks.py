@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,27 @@ def batch_folder_writer(
     return write
 
 
+def unseen_rows_writer(root: str, key: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback: append rows whose ``key`` the table at ``root`` lacks.
+
+    A copy adds nothing, however late it comes, and neither does reading the same
+    input again with another checkpoint.  Only the keys of stored rows in the
+    batch's range are read.  Rows with a null key are left out.
+    """
+    run = zlib.crc32(checkpoint.encode())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name, spark = f"{run}-{batch_id}", batch.sparkSession
+        fresh = batch.where(F.col(key).isNotNull()).dropDuplicates([key])
+        if has_batches(spark, root):
+            low, high = batch.agg(F.min(key), F.max(key)).first()
+            stored = spark.read.parquet(root).where((F.col("part") != name) & F.col(key).between(low, high)).select(key)
+            fresh = fresh.join(stored, key, "left_anti").select(*batch.columns)
+        fresh.write.mode("overwrite").parquet(f"{root}/part={name}")
+
+    return write
+
+
 def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """foreachBatch callback: compute each micro-batch once and hand it to several writers.
 
