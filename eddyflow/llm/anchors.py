@@ -107,6 +107,8 @@ def repeated_spans(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
         (F.min("hash") < F.max("hash")).alias("several"),
     ).where("low < high" if later_only else "n > 1").select("anchor", "several", *["low"] * later_only)
+    # Stored first, so that both sides of the join are plain shuffles and a common anchor's part can be split.
+    again = again.checkpoint()
     folder = work_dir(docs.sparkSession, "repeated-places")
     everywhere.join(again, "anchor").write.parquet(folder)
     places = docs.sparkSession.read.parquet(folder)

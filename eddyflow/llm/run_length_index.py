@@ -151,6 +151,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, split: int = 20
 
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages that stand elsewhere too."""
+    """What is left of every document without passages that stand elsewhere too.
+
+    In ``text`` the bytes of a character that was cut in two become U+FFFD.
+    """
     left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

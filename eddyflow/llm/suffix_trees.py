@@ -131,4 +131,5 @@ def remove_later_passages(docs: DataFrame, length: int = 13, split: int = 50_000
 def documents_without_later_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     left = remove_later_passages(read_table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    digest = F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    return left.select("doc_id", "n_words", "n_removed", digest, F.col("kept").alias("text"))
