@@ -35,18 +35,24 @@ def split_words(text: str | None) -> list[bytes]:
 def first_owners(words: np.ndarray, owners: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """For the window of ``length`` words at each start, the lowest owner of an equal one.
 
-    Suffixes are ranked by their first 1, 2, 4, ... words, which orders them as
-    the leaves of a suffix tree.  Neighbours that agree in ``length`` words hang
-    below one node of that depth.
+    The suffixes, ranked by their first 1, 2, 4, ... words, are the leaves of the
+    subtree in order, and an inner node is as deep as the common prefix of the
+    leaves beside each other below it.  So the nodes at least ``length`` words deep
+    begin where two leaves have a shorter one in common.
     """
-    rank, span = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    padded = np.append(words, np.zeros(2 * length, words.dtype))
+    ranks, span = [np.unique(padded, return_inverse=True)[1].astype(np.int64)], 1
     while span < length:
-        step = min(span, length - span)
-        rank = np.unique(rank[:-step] * len(words) + rank[step:], return_inverse=True)[1]
-        span += step
-    leaves = rank[starts]
-    order = np.argsort(leaves, kind="stable")
-    nodes = np.flatnonzero(np.diff(leaves[order], prepend=-1))
+        pairs = ranks[-1][:-span] * len(padded) + ranks[-1][span:]
+        ranks.append(np.unique(pairs, return_inverse=True)[1])
+        span *= 2
+    order = np.argsort(ranks[-1][starts], kind="stable")
+    leaves = starts[order]
+    common = np.zeros(len(leaves) - 1, np.int64)
+    for rank in reversed(ranks):
+        common += span * (rank[leaves[:-1] + common] == rank[leaves[1:] + common]) * (common < length)
+        span //= 2
+    nodes = np.flatnonzero(np.append(True, common < length))
     lowest = np.minimum.reduceat(owners[order], nodes)
     out = np.empty(len(starts), np.int64)
     out[order] = np.repeat(lowest, np.diff(nodes, append=len(order)))
