@@ -22,12 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyflow.llm.common import send_code
-from eddyflow.llm.word_hashes import mix
+from eddyflow.llm.word_hashes import SpanHasher, mix
 from eddyflow.session import work_dir
 
 send_code(__name__)
@@ -36,20 +35,23 @@ send_code(__name__)
 Reader = Callable[[], Callable[[list], Iterator[np.ndarray]]]
 
 
-def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each run of ``length`` (a power of two) symbols."""
-    hashes, step, factor = mix(symbols.astype(np.uint64) + np.uint64(1)), 1, 0x9E3779B97F4A7C15
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` (a power of two) values."""
+    hashes, step, factor = values, 1, 0x9E3779B97F4A7C15
     while step < length:
         hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
         step, factor = step * 2, factor * factor % 2**64
     return mix(hashes)
 
 
-def segments(symbols: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hashes, first windows and numbers of windows of the segments of one text."""
-    if len(symbols) < window:
+def segments(values: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hashes, first windows and numbers of windows of the segments of one text.
+
+    ``values`` has a well-mixed number for each symbol.
+    """
+    if len(values) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = run_hashes(symbols, run)
+    hashes = run_hashes(values, run)
     # Half a hash above its place, so that the minimum of a doubling span is its first lowest.
     low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     span, width = 1, window - run + 1
@@ -58,8 +60,8 @@ def segments(symbols: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np
         low = np.minimum(low[:-step], low[step:])
         span += step
     place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    return hashes[place[first]], first, np.diff(first, append=len(place))
+    first = np.append(0, np.flatnonzero(place[1:] != place[:-1]) + 1)
+    return hashes[place[first]], first, np.append(first[1:], len(place)) - first
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -83,21 +85,20 @@ def repeated_spans(
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = reader()
+        read, contents = reader(), SpanHasher()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, found, hashes = batch.slice(at, 500), [], []
                 for symbols in read(part["text"].to_pylist()):
-                    anchor, start, count = segments(symbols, window, run)
-                    data, size = memoryview(symbols.tobytes()), symbols.itemsize
-                    ends = (start + count + window - 1) * size
-                    hashes += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip((start * size).tolist(), ends.tolist())]
+                    values = mix(symbols.astype(np.uint64) + np.uint64(1))
+                    anchor, start, count = segments(values, window, run)
+                    hashes.append(contents(values, start, start + count + (window - 1)))
                     found.append((anchor, start, count))
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 anchor, start, count = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(owner), part["tag"].take(owner), pa.array(anchor.view(np.int64)),
-                     pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                     pa.array(np.concatenate(hashes).view(np.int64)),
                      pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
                     names=["id", "tag", "anchor", "hash", "start", "count"],
                 )

@@ -20,16 +20,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class WordHasher:
-    """64-bit hashes of the words of texts; words are runs of bytes that are no ASCII white space.
+class SpanHasher:
+    """64-bit hashes of many spans of one sequence.
 
-    A word's hash is a polynomial in a random number per byte, modulo 2^64.  Sums
-    over all bytes so far give every word's polynomial with one subtraction.
+    A span's hash is a polynomial in its values, modulo 2^64.  Sums over all values
+    so far give every span's polynomial with one subtraction.
     """
 
     def __init__(self):
-        self.values = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
-        self.space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
         self._grow(BLOCK)
 
     def _grow(self, n: int) -> None:
@@ -37,15 +35,28 @@ class WordHasher:
         self.up = np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
         self.down = np.cumprod(np.r_[np.uint64(1), np.full(n, inverse, np.uint64)])
 
+    def __call__(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        if len(values) >= len(self.up):
+            self._grow(2 * len(values))
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=sums[1:])
+        return mix((sums[end] - sums[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+
+class WordHasher:
+    """Hashes of the words of texts; words are runs of bytes that are no ASCII white space."""
+
+    def __init__(self):
+        self.values = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
+        self.space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+        self.spans = SpanHasher()
+
     def block(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and first bytes of the words of one block."""
-        if len(data) >= len(self.up):
-            self._grow(2 * len(data))
         codes = np.frombuffer(data, np.uint8)
         edges = np.flatnonzero(np.diff(~self.space[codes], prepend=False, append=False))
         start, end = edges[::2], edges[1::2]
-        sums = np.r_[np.uint64(0), np.cumsum(self.values[codes] * self.up[: len(codes)])]
-        return mix((sums[end] - sums[start]) * self.down[start] + (end - start).astype(np.uint64)), start
+        return self.spans(self.values[codes], start, end), start
 
     def texts(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The word hashes of each text in turn; short texts share a block, long ones are cut at spaces."""
