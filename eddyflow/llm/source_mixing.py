@@ -3,16 +3,18 @@
 A source whose target is 1.4 times its size should give each document 1.4
 times.  Copies are whole, so each document gets one copy and a 0.4 chance of
 another.  Drawn independently, those chances would miss the target; here they
-are settled in pairs.  Two documents meet, and one hands its chance to the
-other at random, so that one of them becomes certain (0 or 1) while their sum
-stays the same.  The one that remains open meets the next.
-
-Documents meet in blocks of bounded size, in order of length from the longest, so
-that little is lost between neighbours and a short one stays open.  Each block
-leaves at most one open document.  Those form the next level of a
-reduction tree, until one per source remains.  Hence a source of any size is
-settled in parallel, and its taken words stay within a few documents of the
-target.  All randomness comes from hashes of ids, so a rerun gives the same mix.
+are settled in pairs.  Two documents meet, and one hands expected words to the
+other at random, until one of them is certain to be taken once more or not.
+Their expected words stay the same in sum, whatever their sizes.  The one that
+remains open meets the next.
+
+Documents meet in blocks of bounded size, first those of nearly equal length, then
+from the longest down, so that long ones are settled early.  Each block leaves at
+most one open document.  Those form the next level of a reduction tree, until one
+per source remains, which is rounded.  Hence a source of any size is settled in
+parallel, and misses its target by at most half the words of one document.  That
+is little for most sources, but a source of a few documents has no closer choice.
+All randomness comes from hashes of ids, so a rerun gives the same mix.
 """
 
 from __future__ import annotations
@@ -28,33 +30,41 @@ WEIGHTS = (5.0, 2.0, 1.0)
 
 _UNIT = "doc_id: bigint, row_tag: bigint, size: bigint, copies: int"
 
-#: Settle a sorted array of units one after the other.  ``open`` is the unit whose
-#: chance is not yet 0 or 1, ``chance`` its chance, ``settled`` all others.
+#: Settle a sorted array of units one after the other.  ``open`` is the unit that is
+#: not yet certain, ``expected`` the words it should still add, ``settled`` all others.
+#: Where ``gains`` is true, ``open`` gets expected words of ``next``; otherwise it gives some.
 _SETTLE = f"""
 aggregate(
   slice(units, 2, greatest(size(units) - 1, 0)),
-  named_struct('open', units[0].unit, 'chance', units[0].chance,
+  named_struct('open', units[0].unit, 'expected', units[0].expected,
                'settled', cast(array() AS array<struct<{_UNIT}>>)),
   (acc, next) -> transform(array(named_struct(
-      'total', acc.chance + next.chance,
-      'draw', (xxhash64(acc.open.doc_id, acc.open.row_tag, next.unit.doc_id, next.unit.row_tag, {{seed}})
-               & 9007199254740991) / 9007199254740992D)), d ->
+      'sum', acc.expected + next.expected,
+      'gains', {{gains}})), d ->
     CASE
-      WHEN d.total < 1 AND d.draw * d.total < next.chance THEN
-        named_struct('open', next.unit, 'chance', d.total, 'settled', concat(acc.settled, array(acc.open)))
-      WHEN d.total < 1 THEN
-        named_struct('open', acc.open, 'chance', d.total, 'settled', concat(acc.settled, array(next.unit)))
-      WHEN d.draw * (2 - d.total) < 1 - next.chance THEN
-        named_struct('open', next.unit, 'chance', d.total - 1, 'settled', concat(acc.settled, array(
+      WHEN d.gains AND acc.open.size - acc.expected < next.expected THEN
+        named_struct('open', next.unit, 'expected', d.sum - acc.open.size, 'settled', concat(acc.settled, array(
           named_struct('doc_id', acc.open.doc_id, 'row_tag', acc.open.row_tag,
                        'size', acc.open.size, 'copies', acc.open.copies + 1))))
-      ELSE
-        named_struct('open', acc.open, 'chance', d.total - 1, 'settled', concat(acc.settled, array(
+      WHEN d.gains THEN
+        named_struct('open', acc.open, 'expected', d.sum, 'settled', concat(acc.settled, array(next.unit)))
+      WHEN next.unit.size - next.expected < acc.expected THEN
+        named_struct('open', acc.open, 'expected', d.sum - next.unit.size, 'settled', concat(acc.settled, array(
           named_struct('doc_id', next.unit.doc_id, 'row_tag', next.unit.row_tag,
                        'size', next.unit.size, 'copies', next.unit.copies + 1))))
+      ELSE
+        named_struct('open', next.unit, 'expected', d.sum, 'settled', concat(acc.settled, array(acc.open)))
     END)[0]
 )
 """
+_DRAW = "(xxhash64({ids}, {{seed}}) & 9007199254740991) / 9007199254740992D"
+_PAIR_DRAW = _DRAW.format(ids="acc.open.doc_id, acc.open.row_tag, next.unit.doc_id, next.unit.row_tag")
+_OPEN_DRAW = _DRAW.format(ids="acc.open.doc_id, acc.open.row_tag")
+_UP, _DOWN = "least(acc.open.size - acc.expected, next.expected)", "least(acc.expected, next.unit.size - next.expected)"
+#: Among equally long documents, neither one's chance changes on average.
+_FAIR = f"{_PAIR_DRAW} * ({_UP} + {_DOWN}) < {_DOWN}"
+#: Among the few left over, of any length, a long one goes one way until it is certain.
+_STEADY = f"{_OPEN_DRAW} * acc.open.size < acc.expected"
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = 3) -> DataFrame:
@@ -122,35 +132,35 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = 3, block_rows: int
     ).checkpoint()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
     rate = F.least(F.lit(float(max_repeats)), F.col("target") / F.nullif("source_size", F.lit(0)))
-    open_units = (
+    units = (
         sized.join(shared_lookup(targets), sized["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
         .withColumn("rate", F.coalesce(rate, F.lit(0.0)))
         .select(
             "source", "doc_id", "row_tag", "size",
-            F.floor("rate").cast("int").alias("copies"), (F.col("rate") % 1).alias("chance"),
+            F.floor("rate").cast("int").alias("copies"), (F.col("rate") % 1 * F.col("size")).alias("expected"),
         )
     )
-    settled, level = [], 0
+    open_units, level = units.where("expected > 0"), 0
+    settled = [units.where("expected = 0").drop("expected")]
     while True:
         # First documents of nearly equal length meet, then whatever is left of a source.
         band = F.floor(F.log2(F.col("size") + 1) * 8) if level == 0 else F.lit(0)
+        settle = _SETTLE.format(gains=(_STEADY if level else _FAIR).format(seed=seed + level))
         unit = F.struct("doc_id", "row_tag", "size", "copies")
         folded = (
             _blocks(open_units, band, block_rows)
             .groupBy("source", "band", "split")
-            .agg(F.sort_array(F.collect_list(F.struct("size", unit.alias("unit"), "chance")), asc=False).alias("units"))
-            .select("source", F.expr(_SETTLE.format(seed=seed + level)).alias("r"))
+            .agg(F.sort_array(F.collect_list(F.struct("size", unit.alias("unit"), "expected")), asc=False).alias("units"))
+            .select("source", F.expr(settle).alias("r"))
             .checkpoint()
         )
         settled.append(folded.select("source", F.inline("r.settled")))
-        left = folded.select("source", "r.open.*", "r.chance")
-        blocks, sources = folded.count(), targets.count()
-        if blocks <= sources:
+        left = folded.select("source", "r.open.*", "r.expected")
+        if folded.count() == folded.select("source").distinct().count():
             break
         open_units, level = left, level + 1
-    draw = F.xxhash64("doc_id", "row_tag", F.lit(seed)).bitwiseAND(2**53 - 1) / F.lit(float(2**53))
-    last = F.col("copies") + (draw < F.col("chance")).cast("int")
+    last = F.col("copies") + (2 * F.col("expected") >= F.col("size")).cast("int")
     rows = left.select("source", "doc_id", "row_tag", "size", last.alias("copies"))
     for part in settled:
         rows = rows.unionByName(part)
