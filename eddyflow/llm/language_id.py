@@ -26,6 +26,7 @@ send_code(__name__)
 UNKNOWN = "und"
 SYMBOLS = 64  # 0: no letter; 1 to 26: a to z; the rest: other letters by code point
 CHUNK = 1 << 18  # characters that are encoded at once
+BLOCK = 4096  # trigrams, and a quarter as many texts, that are multiplied at once
 
 
 class Encoder:
@@ -62,16 +63,24 @@ class Encoder:
             owner = np.repeat(np.arange(len(part)), [len(x) for x in lowered])
             symbols = self.symbols[codes].astype(np.int64)
             keep = np.ones(len(symbols), bool)
-            keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0)  # one space for a run of other characters
+            # One space for a run of other characters; each text has its own first one.
+            keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0) | (owner[1:] != owner[:-1])
             symbols, owner = symbols[keep], owner[keep]
             trigrams = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
             inside = (owner[:-2] == owner[2:]) & (symbols[1:-1] > 0)
             found, column = np.unique(trigrams[inside], return_inverse=True)
             if not len(found):
                 continue
-            vectors = first[found // SYMBOLS**2] * second[found // SYMBOLS % SYMBOLS] * third[found % SYMBOLS]
-            counts = np.bincount(owner[:-2][inside] * len(found) + column, minlength=len(part) * len(found))
-            bundled = counts.reshape(len(part), -1).astype(np.float32) @ vectors
+            owner, bundled = owner[:-2][inside], np.zeros((len(part), self.dims), np.float32)
+            for low in range(0, len(found), BLOCK):
+                some, now = found[low : low + BLOCK], (column >= low) & (column < low + BLOCK)
+                vectors = first[some // SYMBOLS**2] * second[some // SYMBOLS % SYMBOLS] * third[some % SYMBOLS]
+                texts_now, cells = owner[now], owner[now] * len(some) + column[now] - low
+                for top in range(0, len(part), BLOCK // 4):
+                    rows = min(BLOCK // 4, len(part) - top)
+                    here = slice(*np.searchsorted(texts_now, (top, top + rows)))
+                    counts = np.bincount(cells[here] - top * len(some), minlength=rows * len(some))
+                    bundled[top : top + rows] += counts.reshape(rows, -1).astype(np.float32) @ vectors
             np.add.at(out, [n for n, _ in part], bundled)
         norms = np.linalg.norm(out, axis=1, keepdims=True)
         return out / np.where(norms > 0, norms, 1)
