@@ -5,24 +5,20 @@ capitals, digits, punctuation, symbols) and a stable share of its commonest
 words.  Tables, shouting, symbol noise and keyword lists do not.  Each
 document's two histograms are compared with those of all documents of its
 language by Jensen-Shannon distance, which lies between 0 and 1.  A short text
-has noisy histograms, so its distance counts only from a minimum length on.
+has noisy histograms, so its distance counts only from a minimum length on.  The
+commonest words are learned from the documents, so any language has them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyflow.llm.common import shared_lookup, words
 from eddyflow.sources.tables import read_table
 
-#: The commonest words of each language; other languages are judged by characters alone.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das"),
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "del"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un"),
-}
+#: How many of the commonest words of a language its word histogram has.
+COMMON_WORDS = 8
 #: Regular expressions of the character classes; what is in none forms the last one.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{L}", r"\p{N}", r"[.,;:'\"()!?-]", r"[#*$%&|<>]")
 
@@ -32,56 +28,73 @@ def _matches(text: Column, kind: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, f"{kind}+", ""))
 
 
+def common_words(docs: DataFrame, min_words: int = 50, count: int = COMMON_WORDS) -> DataFrame:
+    """The words that stand in most documents of each ``lang``: ``lang`` and ``common``, an array.
+
+    Texts of fewer than ``min_words`` words are not counted, and a word counts once
+    a document, so a text that repeats itself has no more weight than others.
+    Ties go to the first word by code point.  A null ``lang`` is a group of its own.
+    """
+    found = F.array_distinct(words(F.lower("text")))
+    counts = (
+        docs.select("lang", F.explode(F.when(F.size(words(F.col("text"))) >= min_words, found)).alias("word"))
+        .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return (
+        counts.withColumn("rank", rank).where(F.col("rank") <= count)
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("common"))
+    )
+
+
 def _repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a 3-word window that occurs twice or more.
 
-    Each window becomes one long: its hash above, its position below.  Sorted,
-    equal windows are neighbours.  The hash gets all bits that positions leave.
+    Windows are sorted by hash and position, which makes equal ones neighbours.
     """
-    bits = F.ceil(F.log2(F.col("n_words") + 1)).cast("int")
-    hashed = df.withColumn("_bits", bits).withColumn("_h", F.transform("_words", lambda w: F.xxhash64(w)))
+    hashed = df.withColumn("_h", F.transform("_words", lambda w: F.xxhash64(w)))
     windows = F.expr(
-        """CASE WHEN n_words < 4 THEN cast(array() AS array<bigint>) ELSE
+        """CASE WHEN n_words < 4 THEN cast(array() AS array<struct<h: bigint, i: int>>) ELSE
              transform(slice(_h, 1, n_words - 2), (h, i) ->
-               shiftleft(xxhash64(h, _h[i + 1], _h[i + 2]), _bits) | cast(i AS bigint)) END"""
+               named_struct('h', xxhash64(h, _h[i + 1], _h[i + 2]), 'i', i)) END"""
     )
     ordered = hashed.withColumn("_w", F.sort_array(windows))
     places = F.expr(
         """array_sort(array_distinct(flatten(zip_with(
              slice(_w, 1, greatest(size(_w) - 1, 0)), slice(_w, 2, greatest(size(_w) - 1, 0)),
-             (a, b) -> CASE WHEN shiftright(a, _bits) = shiftright(b, _bits)
-                            THEN array(a & (shiftleft(1L, _bits) - 1), b & (shiftleft(1L, _bits) - 1))
-                            ELSE cast(array() AS array<bigint>) END))))"""
+             (a, b) -> CASE WHEN a.h = b.h THEN array(a.i, b.i) ELSE cast(array() AS array<int>) END))))"""
     )
     # Windows overlap: each adds as many words as the next one starts behind it, three at most.
     covered = F.expr(
         """CASE WHEN size(_p) = 0 THEN 0L ELSE 3L + aggregate(
-             zip_with(slice(_p, 1, size(_p) - 1), slice(_p, 2, size(_p) - 1), (a, b) -> least(b - a, 3L)),
+             zip_with(slice(_p, 1, size(_p) - 1), slice(_p, 2, size(_p) - 1), (a, b) -> least(b - a, 3)),
              0L, (s, x) -> s + x) END"""
     )
-    return ordered.withColumn("_p", places).withColumn("n_repeat_words", covered).drop("_h", "_w", "_p", "_bits")
+    return ordered.withColumn("_p", places).withColumn("n_repeat_words", covered).drop("_h", "_w", "_p")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
     """Count what the rules need, one row per document.
 
     Returns ``doc_id``, ``lang``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, and the histograms ``chars`` and
-    ``common`` as arrays of counts.  A null text counts as empty; a null
+    ``common`` as arrays of counts.  The argument ``common`` comes from
+    :func:`common_words`, checkpointed.  A null text counts as empty; a null
     language forms a group of its own.
     """
+    docs = docs.select("doc_id", "lang", "text")
+    docs = docs.join(shared_lookup(common), docs["lang"].eqNullSafe(common["lang"]), "left").drop(common["lang"])
     text = F.coalesce("text", F.lit(""))
-    common = F.create_map(*(x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
         "doc_id", "lang", text.alias("text"), words(text).alias("_words"),
-        F.coalesce(F.element_at(common, F.col("lang")), F.array().cast("array<string>")).alias("_common"),
+        F.coalesce("common", F.array().cast("array<string>")).alias("_common"), words(F.lower(text)).alias("_lower"),
     ).withColumns({"n_words": F.size("_words"), "_lines": lines})
     counted = _repeated_words(split).withColumns({
         "word_chars": F.char_length(F.array_join("_words", "")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "_classes": F.array(*(_matches(F.col("text"), k) for k in CHARACTER_CLASSES)),
-        "_hits": F.transform("_common", lambda w: F.col("n_words") - F.size(F.array_remove("_words", w))),
+        "_hits": F.transform("_common", lambda w: F.col("n_words") - F.size(F.array_remove("_lower", w))),
     })
     upper, letters, digits, points, symbols = (F.col("_classes")[i] for i in range(5))
     rest = F.col("word_chars") - letters - digits - points - symbols
@@ -124,7 +137,7 @@ def judge(
     other than ``doc_id``, ``text`` and ``lang`` are not read.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    measured = measure(docs).withColumns({
+    measured = measure(docs, common_words(docs, min_words).checkpoint()).withColumns({
         "base_failed": failed, "chars": _shares(F.col("chars")), "common": _shares(F.col("common")),
     }).checkpoint()
     middle = lambda name, n: F.array(
@@ -133,7 +146,7 @@ def judge(
     reference = (
         measured.where(~F.col("base_failed")).groupBy("lang")
         .agg(middle("chars", len(CHARACTER_CLASSES) + 1).alias("ref_chars"),
-             middle("common", max(map(len, COMMON_WORDS.values())) + 1).alias("ref_common"))
+             middle("common", COMMON_WORDS + 1).alias("ref_common"))
         .withColumns({
             "ref_chars": _shares(F.col("ref_chars")),
             "ref_common": _shares(F.filter("ref_common", lambda x: x.isNotNull())),
