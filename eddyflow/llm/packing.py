@@ -175,8 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
 
 def sequences(docs: DataFrame, packed: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Write the sequences out: ``sequence_id`` and ``ids``, an array of at most 1024 tokens.
+    """Write the sequences out: ``sequence_id``, ``ids`` and ``n_tokens``, how many of the ids are not padding.
 
+    Sequences are padded with id 0 to 1024, except those whose length is a power of two.
     ``packed`` comes from :func:`pack_documents` for the same documents, whose
     ``doc_id`` must not repeat.  The documents are tokenized again, which costs
     less than keeping all tokens while the plan is made.
@@ -193,10 +194,13 @@ def sequences(docs: DataFrame, packed: DataFrame, tokenizer_json: str) -> DataFr
 
     texts = docs.select("doc_id", "text")
     pieces = texts.mapInArrow(token_ids(texts, tokenizer_json, batch), "doc_id bigint, start bigint, ids array<int>")
+    padded = F.concat("ids", F.array_repeat(F.lit(0), SEQUENCE_TOKENS - F.col("n_tokens")))
     return (
         pieces.join(packed.select("doc_id", "start", "sequence_id", "offset"), ["doc_id", "start"])
         .groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("p"))
         .select("sequence_id", F.flatten("p.ids").alias("ids"))
+        .withColumn("n_tokens", F.size("ids"))
+        .withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
     )
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -74,6 +75,15 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert sorted(map(str, got)) == sorted(map(str, source_mixing.mix(docs, block_rows=16).collect()))
 
 
+def test_sources_of_a_few_documents_miss_by_half_a_document_at_most(spark):
+    rng = random.Random(6)
+    docs = [(i, "w " * rng.randint(1, 4000), "en", f"s{i % 30}") for i in range(300)] + [(900, "w", "en", "one")]
+    got = source_mixing.mix(table(spark, docs)).collect()
+    for source in {r.source for r in got}:
+        mine = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= max(r.size for r in mine) / 2 + 1e-6
+
+
 @pytest.mark.parametrize("split", [2, 10_000])
 def test_later_passages_go(spark, rows, split):
     got = {r.doc_id: r for r in suffix_trees.remove_later_passages(table(spark, rows), split=split).collect()}
@@ -117,13 +127,26 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_many_short_texts_are_encoded_in_bounded_memory():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(10_000)]
+    encoder = language_id.Encoder(256)
+    tracemalloc.start()
+    vectors = encoder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    for n in range(0, 10_000, 999):
+        assert np.allclose(vectors[n], encoder.encode([texts[n]])[0], atol=1e-6)
+
+
 def test_short_and_unlabelled_texts_pass_the_language_stage(spark):
     rng = random.Random(3)
     text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
     rows = [(i, text("abcde"), "aa", "s") for i in range(40)]
     odd = [(50, "Xyz.", "aa", "s"), (51, "Xyz.", None, "s"), (52, text("uvwxyz"), None, "s"), (53, "12 !?", "aa", "s"), (54, None, None, "s")]
     got = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, table(spark, rows + odd), "").collect()}
-    assert got == {i: "aa" for i in [*range(40), 50, 51]}
+    assert got == {i: "aa" for i in [*range(40), 50, 51, 52]}
     unlabelled = table(spark, [(i, t, None, s) for i, t, _, s in rows + odd])
     kept = corpus_pipeline.known_languages(spark, unlabelled, "").collect()
     assert sorted(kept, key=lambda r: r.doc_id) == unlabelled.orderBy("doc_id").collect()
@@ -136,11 +159,27 @@ def test_quality_measures(spark, rows):
         triples = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
         many = {t for t in set(triples) if triples.count(t) > 1} if len(words) < 5000 else None
         assert (got[i].n_words, got[i].word_chars) == (len(words), sum(map(len, words)))
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+        assert got[i].n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+        assert got[i].n_dup_lines == len(lines) - len(set(lines))
+        assert got[i].base_failed == (len(words) < 50 or 100 * got[i].n_repeat_words > 50 * len(words))
         if many is not None:
             assert got[i].n_repeat_words == len({k + j for k, t in enumerate(triples) if t in many for j in range(3)})
     assert not got[60].kept and not got[70].kept and got[70].base_failed
 
 
+def test_any_language_has_common_words(spark):
+    rng = random.Random(8)
+    text = lambda often: " ".join(rng.choice(often) if rng.random() < 0.4 else f"w{rng.randrange(10**6)}" for _ in range(300))
+    rows = [(i, text(["Ja", "ne", "i"]), "xx", "s") for i in range(40)]
+    odd = [(90, text(["w"]), "xx", "s"), (91, text(["ja"]), None, "s"), (92, "rare " * 20, "xx", "s")]
+    docs = table(spark, rows + odd)
+    common = {r.lang: r.common for r in quality_rules.common_words(docs).collect()}
+    assert common["xx"][:3] == ["i", "ja", "ne"] and common[None][0] == "ja" and len(common["xx"]) == 8
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()}
+    assert kept == {**{i: True for i in range(40)}, 90: False, 91: True, 92: False}
+
+
 def test_lines_on_most_pages_of_a_site_go(spark):
     rows = [(i, f"menu\nonly {i}\n\nseldom" if i < 3 else f" menu \nonly {i}", "en", "site") for i in range(30)]
     rows += [(40, "menu\nelsewhere", "en", "other"), (41, None, None, None), (42, "menu", "en", "site")]
@@ -208,7 +247,8 @@ def test_sequences_hold_all_tokens(spark, rows):
     docs = table(spark, rows)
     packed = packing.pack_documents(docs, path).checkpoint()
     written = {r.sequence_id: r.ids for r in packing.sequences(docs, packed, path).collect()}
-    assert max(map(len, written.values())) <= 1024
+    used = packed.groupBy("sequence_id").sum("length").collect()
+    assert all(len(written[i]) == (n if n & (n - 1) == 0 else 1024) for i, n in used)
     for i, text, *_ in rows:
         pieces = sorted((p for p in packed.collect() if p.doc_id == i), key=lambda p: p.start) if i % 9 == 0 else []
         found = [x for p in pieces for x in written[p.sequence_id][p.offset : p.offset + p.length]]
