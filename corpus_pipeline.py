@@ -15,27 +15,22 @@ from eddyflow.llm import jaccard_join, language_id, line_dedup, packing, source_
 from eddyflow.session import work_dir
 from eddyflow.sources.tables import read_table
 
-#: A text whose best cosine is lower resembles no known language.
-MIN_LANGUAGE_SCORE = 0.2
-#: With fewer letters, a clean text may share too few trigrams with its language to reach that cosine.
-MIN_LETTERS = 50
+#: With a lower cosine, a text's language is a guess, and its own ``lang`` counts if it has one.
+SURE_SCORE = 0.2
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; drop texts in no known language.
+    """Set ``lang`` to the language of the text; drop texts in no language, those without letters.
 
-    A text too short to tell stays, with its own ``lang`` if it has one; texts
-    without letters go.  If no document has a ``lang``, no language is known to
-    compare with, and all documents stay as they are.
+    If no document has a ``lang``, no language is known to compare with, and all
+    documents stay as they are.
     """
     model = language_id.fit(docs)
     if not model[0]:
         return docs
-    judged = language_id.identify(docs, model)
-    sure = F.col("score") >= MIN_LANGUAGE_SCORE
-    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < MIN_LETTERS
+    sure = F.col("score") >= SURE_SCORE
     return (
-        judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (sure | short))
+        language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
         .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred")))
         .select(*docs.columns)
     )
