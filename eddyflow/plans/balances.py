@@ -273,11 +273,36 @@ def balance_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir)
 
 
-def balance_event_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message applied alone to its stored account, with a match flag."""
+def applied_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored message applied alone to its account, with a match flag, in one batch plan."""
     return apply_balance_events(_events(spark, data_dir), _state(spark, data_dir))
 
 
+def deliver_applied_events(events: DataFrame, state: DataFrame, work: str) -> DataFrame:
+    """Apply a stream of events; returns all rows that two sinks under ``work`` have got so far.
+
+    Known accounts go to ``accounts``, other messages to ``dead-letters``.  Called
+    again after a stop, it goes on from its checkpoint, and no message is lost or repeated.
+    """
+    parts = {"accounts": "is_matched", "dead-letters": "NOT is_matched"}
+
+    def writer(name: str, chosen: str):
+        return sinks.batch_folder_writer(
+            f"{work}/{name}", lambda batch, _: apply_balance_events(batch, state).where(chosen)
+        )
+
+    runner.drain(events, checkpoint=f"{work}/checkpoint", foreach_batch=sinks.fan_out(*(writer(*p) for p in parts.items())))
+    known, lost = (sinks.read_batches(events.sparkSession, f"{work}/{name}").drop("batch_id") for name in parts)
+    return known.unionByName(lost)
+
+
+def balance_event_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message applied alone to its stored account, with a match flag, as delivered to two sinks."""
+    session.prepare(spark)
+    events = decode_balance_events(stream_table(spark, data_dir, "balance_events"))
+    return deliver_applied_events(events, _state(spark, data_dir), session.work_dir(spark, "balance_event_apply"))
+
+
 def deliver_balances(events: DataFrame, state: DataFrame, accounts_sink, dead_letter_sink, checkpoint: str) -> None:
     """Apply a stream of events; known accounts go to one sink, dead letters to another.
 

@@ -144,11 +144,6 @@ def rating_interval_join(movies: DataFrame, ratings: DataFrame, upper: str, how:
     return out.select(*PAIR_COLUMNS)
 
 
-def movie_rating_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings enqueued within one minute after a listing of the same title."""
-    return rating_interval_join(_movies(spark, data_dir), _ratings(spark, data_dir), "1 minute", "inner")
-
-
 def movie_rating_interval_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its ratings within two minutes, or null-padded."""
     return rating_interval_join(_movies(spark, data_dir), _ratings(spark, data_dir), "2 minutes", "left")
@@ -193,14 +188,26 @@ def interval_join_stream(movies: DataFrame, ratings: DataFrame, work: str, upper
     return joined.unionByName(untimed) if how == "left" else joined
 
 
+def _listings_and_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        _movies(spark, data_dir).select("name", "year", "listed_at"),
+        _ratings(spark, data_dir).select("name", "sequence_number", "score", "enqueued_time"),
+    )
+
+
+def movie_rating_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings enqueued within one minute after a listing of the same title, from two watermarked streams."""
+    work = session.work_dir(spark, "interval_join")
+    return interval_join_stream(*_listings_and_ratings(spark, data_dir), work, "1 minute", "inner")
+
+
 def _streamed_outer_join(spark: SparkSession, data_dir: str, mirrored: bool) -> DataFrame:
     """The outer interval join of both tables as streams.
 
     It is an error if its null-padded rows, which wait for the watermark, are not
     those of the stored tables' join.
     """
-    listings = _movies(spark, data_dir).select("name", "year", "listed_at")
-    ratings = _ratings(spark, data_dir).select("name", "sequence_number", "score", "enqueued_time")
+    listings, ratings = _listings_and_ratings(spark, data_dir)
     streamed = interval_join_stream(
         listings, ratings, session.work_dir(spark, "interval_outer_join"), "2 minutes", "left", mirrored
     )

@@ -40,11 +40,21 @@ def test_known_accounts_and_dead_letters_go_to_two_sinks(spark, small, tmp_path)
         sink = [partial(sinks.batch_folder_writer, f) for f in folders]
         B.deliver_balances(events, state, *sink, f"{tmp_path}/checkpoint")
     known, lost = (sinks.read_batches(spark, f).drop("batch_id") for f in folders)
-    stored = B.balance_event_apply(spark, small)
+    stored = B.applied_events(spark, small)
     assert sorted(map(str, known.collect())) == sorted(map(str, stored.where("is_matched").collect()))
     assert lost.count() == stored.where("NOT is_matched").count() > 0
 
 
+def test_applied_events_survive_a_restart(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/balance_events.parquet")
+    state = B.parse_account_state(spark.read.parquet(f"{odd}/accounts.parquet"))
+    for part in ("msg_offset % 2 = 0", "coalesce(msg_offset % 2, 1) <> 0"):
+        raw.where(part).write.mode("append").parquet(f"{tmp_path}/in")
+        events = B.decode_balance_events(spark.readStream.schema(raw.schema).parquet(f"{tmp_path}/in"))
+        delivered = B.deliver_applied_events(events, state, str(tmp_path / "out"))
+    assert sorted(map(str, delivered.collect())) == sorted(map(str, B.applied_events(spark, odd).collect()))
+
+
 def test_dropped_files_are_loaded_once_and_unchanged(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(HARD_TEXTS)), "n int, t string")
     args = (spark, f"{tmp_path}/drop", "n int, t string", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
