@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eddyflow import session
 from eddyflow.functions import parsing as P
 from eddyflow.operators import windows
-from eddyflow.sources.tables import read_table, stream_table
+from eddyflow.sources.tables import read_table, stream_in_steps, stream_table
 from eddyflow.streaming import runner, sinks
 
 READING_COLUMNS = ["event_time", "blood_glucose", "device_id", "arrived_at"]
@@ -47,9 +47,9 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_glucose_lines(read_table(spark, data_dir, "glucose_lines"))
 
 
-def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return parse_glucose_lines(stream_table(spark, data_dir, "glucose_lines", max_files))
+    return parse_glucose_lines(stream_table(spark, data_dir, "glucose_lines"))
 
 
 def glucose_reading_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +103,12 @@ def glucose_late_reading_windows(spark: SparkSession, data_dir: str) -> DataFram
 
     Each trigger emits the windows it changed; readings for windows already
     behind the watermark are dropped.  The change log is folded to the last
-    emitted version per window and device.
+    emitted version per window and device.  The lines are read in up to ten steps.
     """
+    session.prepare(spark)
     work = session.work_dir(spark, "glucose_late_reading_windows")
-    agg = device_windows(_valid(_stream(spark, data_dir, 1), True), "event_time", "10 seconds", watermark="1 hour")
+    readings = parse_glucose_lines(stream_in_steps(spark, data_dir, "glucose_lines"))
+    agg = device_windows(_valid(readings, True), "event_time", "10 seconds", watermark="1 hour")
     out = runner.run_to_folder(agg, work, output_mode="update")
     return sinks.latest_per_key(sinks.read_batches(spark, out), ["window_start", "window_end", "device_id"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddyflow.plans import movies
+from eddyflow.plans import glucose, movies
 from eddyflow.streaming import runner
 
 FILES, ROWS = 21, 42
@@ -13,10 +13,12 @@ FILES, ROWS = 21, 42
 RATINGS = {"movie_ratings": [
     "id AS sequence_number", """encode('{"name": "A"}', 'UTF-8') AS body""", "timestamp_seconds(id) AS enqueued_time",
 ]}
+LINES = {"glucose_lines": ["concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',100,A') AS value", "timestamp_seconds(id) AS arrived_at"]}
 
 
 @pytest.mark.parametrize("job, tables, rows", [
     (movies.memory_sink_versions, RATINGS, "max(ratings)"),
+    (glucose.glucose_late_reading_windows, LINES, "sum(readings)"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, monkeypatch, job, tables, rows):
     for name, columns in tables.items():
