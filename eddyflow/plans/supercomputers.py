@@ -18,7 +18,7 @@ from eddyflow import session
 from eddyflow.functions.scalars import fill_unknown, performance_score
 from eddyflow.operators.windows import stamp_processing_time
 from eddyflow.sources.file_drop import EXACT_CSV
-from eddyflow.sources.tables import read_table, stream_table
+from eddyflow.sources.tables import read_table, stream_in_steps, stream_table
 from eddyflow.streaming import runner, sinks
 
 SCORE_SCHEMA = (
@@ -31,9 +31,14 @@ REPORT_SCHEMA = (
 )
 
 
-def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return stream_table(spark, data_dir, "supercomputers", max_files)
+    return stream_table(spark, data_dir, "supercomputers")
+
+
+def _stream_in_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return stream_in_steps(spark, data_dir, "supercomputers")
 
 
 def scores(systems: DataFrame) -> DataFrame:
@@ -80,14 +85,14 @@ def mean_speed_by_country(spark: SparkSession, data_dir: str, work: str | None =
     checkpoint: files already counted are skipped and the state restored.
     """
     work = work or session.work_dir(spark, "mean_speed_by_country")
-    agg = speed_by_country(_stream(spark, data_dir, max_files=1))
+    agg = speed_by_country(stream_table(session.prepare(spark), data_dir, "supercomputers", 1))
     return sinks.latest_batch(spark, runner.run_to_folder(agg, work, output_mode="complete"))
 
 
 def count_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Systems per manufacturer after 2018; update mode emits changed counts."""
     work = session.work_dir(spark, "count_by_maker")
-    agg = _stream(spark, data_dir, max_files=1).where(F.col("year") > 2018).groupBy("manufacturer").agg(
+    agg = _stream_in_steps(spark, data_dir).where(F.col("year") > 2018).groupBy("manufacturer").agg(
         F.count(F.lit(1)).alias("systems")
     )
     out = runner.run_to_folder(agg, work, output_mode="update")

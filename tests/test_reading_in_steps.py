@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from eddyflow.plans import glucose, movies
+from eddyflow.plans import glucose, movies, supercomputers
 from eddyflow.streaming import runner
 
 FILES, ROWS = 21, 42
 
 # Rows made up for the test, as expressions over a running number.
+SYSTEMS = {"supercomputers": ["2020 AS year", "'A' AS country", "'B' AS manufacturer", "CAST(id AS int) AS processor_speed"]}
 RATINGS = {"movie_ratings": [
     "id AS sequence_number", """encode('{"name": "A"}', 'UTF-8') AS body""", "timestamp_seconds(id) AS enqueued_time",
 ]}
@@ -19,6 +20,7 @@ LINES = {"glucose_lines": ["concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',100,
 @pytest.mark.parametrize("job, tables, rows", [
     (movies.memory_sink_versions, RATINGS, "max(ratings)"),
     (glucose.glucose_late_reading_windows, LINES, "sum(readings)"),
+    (supercomputers.count_by_maker, SYSTEMS, "sum(systems)"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, monkeypatch, job, tables, rows):
     for name, columns in tables.items():
