@@ -85,7 +85,7 @@ def mean_speed_by_country(spark: SparkSession, data_dir: str, work: str | None =
     checkpoint: files already counted are skipped and the state restored.
     """
     work = work or session.work_dir(spark, "mean_speed_by_country")
-    agg = speed_by_country(stream_table(session.prepare(spark), data_dir, "supercomputers", 1))
+    agg = speed_by_country(_stream_in_steps(spark, data_dir))
     return sinks.latest_batch(spark, runner.run_to_folder(agg, work, output_mode="complete"))
 
 

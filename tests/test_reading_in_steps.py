@@ -21,6 +21,7 @@ LINES = {"glucose_lines": ["concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',100,
     (movies.memory_sink_versions, RATINGS, "max(ratings)"),
     (glucose.glucose_late_reading_windows, LINES, "sum(readings)"),
     (supercomputers.count_by_maker, SYSTEMS, "sum(systems)"),
+    (supercomputers.mean_speed_by_country, SYSTEMS, "sum(systems)"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, monkeypatch, job, tables, rows):
     for name, columns in tables.items():
