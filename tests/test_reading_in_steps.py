@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddyflow.plans import glucose, movies, supercomputers
+from eddyflow.plans import balances, glucose, movies, supercomputers
 from eddyflow.streaming import runner
 
 FILES, ROWS = 21, 42
@@ -15,6 +15,11 @@ RATINGS = {"movie_ratings": [
     "id AS sequence_number", """encode('{"name": "A"}', 'UTF-8') AS body""", "timestamp_seconds(id) AS enqueued_time",
 ]}
 LINES = {"glucose_lines": ["concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',100,A') AS value", "timestamp_seconds(id) AS arrived_at"]}
+MESSAGES = {"balance_events": [
+    "id AS msg_offset", "0 AS msg_partition", "'account' AS msg_topic", "CAST(NULL AS binary) AS msg_key",
+    """encode('{"ACNT_ID_NUM": "1", "BALANCE_STATUS": "POSTED", "TIMESTAMP": "2024-01-01T00:00:00Z"}', 'UTF-8') AS msg_value""",
+    "timestamp_seconds(id) AS msg_time",
+]}
 
 
 @pytest.mark.parametrize("job, tables, rows", [
@@ -22,6 +27,7 @@ LINES = {"glucose_lines": ["concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',100,
     (glucose.glucose_late_reading_windows, LINES, "sum(readings)"),
     (supercomputers.count_by_maker, SYSTEMS, "sum(systems)"),
     (supercomputers.mean_speed_by_country, SYSTEMS, "sum(systems)"),
+    (balances.balance_late_windows, MESSAGES, "sum(events)"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, monkeypatch, job, tables, rows):
     for name, columns in tables.items():
