@@ -28,6 +28,9 @@ AGE_LABELS = ["less than 25", "25 to 40", "more than 40"]
 # Field names of a header line read as a data row.
 HEADER_CUSTOMER_ID = "Customer_ID"
 
+# Payment files that one micro-batch reads at most.
+FILES_PER_BATCH = 100
+
 _EXACT = (38, 18)  # precision for exact sums and means of amounts
 
 
@@ -62,10 +65,14 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopper_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment files streamed one file per batch, joined to shoppers."""
+    """Payment files streamed, a bounded number per batch, joined to shoppers.
+
+    Each batch reads the shoppers again, so batches of single files would cost more
+    than the payments themselves.
+    """
     session.prepare(spark)
     work = session.work_dir(spark, "shopper_payment_join")
-    payments = stream_table(spark, data_dir, "shopper_payments", max_files_per_trigger=1)
+    payments = stream_table(spark, data_dir, "shopper_payments", max_files_per_trigger=FILES_PER_BATCH)
     joined = join_payments(payments, read_table(spark, data_dir, "shoppers"))
     return spark.read.parquet(runner.run_to_folder(joined, work)).select(*PAIR_COLUMNS)
 

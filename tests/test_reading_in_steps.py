@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eddyflow.plans import balances, glucose, movies, supercomputers
+from eddyflow.plans import balances, glucose, movies, shoppers, supercomputers
 from eddyflow.streaming import runner
 
 FILES, ROWS = 21, 42
@@ -20,6 +20,13 @@ MESSAGES = {"balance_events": [
     """encode('{"ACNT_ID_NUM": "1", "BALANCE_STATUS": "POSTED", "TIMESTAMP": "2024-01-01T00:00:00Z"}', 'UTF-8') AS msg_value""",
     "timestamp_seconds(id) AS msg_time",
 ]}
+PAYMENTS = {
+    "shopper_payments": [
+        "'A' AS file_name", "timestamp_seconds(id) AS arrived_at", "CAST(id AS string) AS customer_id",
+        "'1' AS transaction_amount", "'5' AS transaction_rating",
+    ],
+    "shoppers": ["CAST(id AS string) AS customer_id", "'Male' AS gender", "'30' AS age"],
+}
 
 
 @pytest.mark.parametrize("job, tables, rows", [
@@ -28,6 +35,7 @@ MESSAGES = {"balance_events": [
     (supercomputers.count_by_maker, SYSTEMS, "sum(systems)"),
     (supercomputers.mean_speed_by_country, SYSTEMS, "sum(systems)"),
     (balances.balance_late_windows, MESSAGES, "sum(events)"),
+    (shoppers.shopper_payment_join, PAYMENTS, "count(*)"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, monkeypatch, job, tables, rows):
     for name, columns in tables.items():
