@@ -148,6 +148,25 @@ def _compare_groups(members: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def meeting_links(met: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents that share a band hash.
+
+    ``met`` has ``row``, ``band``, ``hash``.  Each band hash is led by its first document.
+    A document is linked only to the first of its leaders, and its other leaders are
+    linked to that one too.  Near copies have the same few leaders, so those links are
+    mostly equal, and a large group has about one link per document, not one per band.
+    """
+    leaders = (
+        met.groupBy("band", "hash").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("band", "hash", "leader")
+    )
+    led = met.join(leaders, ["band", "hash"]).groupBy("row").agg(
+        F.min("leader").alias("b"), F.collect_set("leader").alias("leaders")
+    )
+    tied = F.explode(F.array_union("leaders", F.array("row")))
+    return led.select(tied.alias("a"), "b").where("a <> b").distinct()
+
+
 def similar_documents(
     docs: DataFrame, similarity: float = 0.8, ngram: int = 5, rows: int = 5, recall: float = 0.9999
 ) -> DataFrame:
@@ -175,13 +194,7 @@ def similar_documents(
     )
     firsts = signed.join(sets.select(F.col("first").alias("row"), "copies"), "row")
     met = firsts.select("row", F.posexplode("bands").alias("band", "hash"))
-    # Everyone who met in a band is tied to the first of them; in a large group that is mostly the same one.
-    hubs = (
-        met.groupBy("band", "hash").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("band", "hash", "hub")
-    )
-    stars = met.join(hubs, ["band", "hash"]).where("row <> hub").select(F.col("row").alias("a"), F.col("hub").alias("b"))
-    met_groups = components(stars)
+    met_groups = components(meeting_links(met))
 
     members = met_groups.withColumnRenamed("node", "row").join(firsts.select("row", "copies", "grams"), "row")
     compared = _compare_groups(members, similarity).where("links > 0").checkpoint()

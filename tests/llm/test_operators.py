@@ -20,6 +20,7 @@ from eddyflow.llm import (
     block_naming, chat_format, chat_template, cutting_stock, jaccard_join, language_id, line_dedup, packing,
     quality_rules, run_length_index, source_mixing, suffix_trees,
 )
+from eddyflow.llm.components import components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, name string, size int, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -292,3 +293,11 @@ def test_empty_tables_give_no_rows(spark):
     assert line_dedup.drop_boilerplate(docs).isEmpty()
     assert jaccard_join.similar_documents(docs).isEmpty()
     assert packing.pack_documents(docs, packing.default_tokenizer()).isEmpty()
+
+
+def test_near_copies_that_met_in_many_bands_have_one_link_each(spark):
+    deal = random.Random(3)
+    met = [(row, band, deal.randrange(4)) for row in range(300) for band in range(20)]
+    links = jaccard_join.meeting_links(spark.createDataFrame(met, "row long, band int, hash long"))
+    assert 299 <= links.count() <= 350
+    assert {r.component for r in components(links).collect()} == {0} and components(links).count() == 300
